@@ -85,6 +85,13 @@ class FeatureModel:
         row = spark.read.schema(_META_SCHEMA).json(f"{path}/meta").first()
         return cls(path, row["prior"], int(row["n_train"] or 0), int(row["vocab_size"] or 0))
 
+    def copy_to(self, spark: SparkSession, path: str) -> "FeatureModel":
+        """Write the lookups and metadata to ``path`` (replacing it), e.g. beside a regressor."""
+        for name in ("author", "domain", "subreddit"):
+            self.table(spark, name).write.mode("overwrite").parquet(f"{path}/{name}")
+        spark.read.schema(_META_SCHEMA).json(f"{self.path}/meta").write.mode("overwrite").json(f"{path}/meta")
+        return FeatureModel.load(spark, path)
+
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{self.path}/{name}")
 
