@@ -83,3 +83,42 @@ def sql_url_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     register_url_functions(spark)
     common.submissions(spark, data_dir).select("id", "url").createOrReplaceTempView("submission_urls")
     return spark.sql("SELECT id, entro(url) AS entropy, digit(url) AS no_of_digits FROM submission_urls")
+
+
+def _stopword_free_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    from scorecast.sources import submissions as src
+
+    df = with_translated_titles(spark, data_dir)
+    return df.select("id", src.split_label().alias("split"),
+                     tx.remove_stopwords(tx.tokenize("title_translated")).alias("tokens"))
+
+
+def hashed_tf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop-word-free title tokens hashed into 15 term-count buckets."""
+    from scorecast import preset
+    from scorecast.operators import encoders
+
+    out = encoders.hashed_tf(_stopword_free_tokens(spark, data_dir), "tokens", "title_tf", preset.HASHED_TF_BUCKETS)
+    return out.select("id", "title_tf")
+
+
+def tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hashed term counts weighted by the inverse document frequency of the train month."""
+    from scorecast import preset
+    from scorecast.operators import encoders
+
+    tf = encoders.hashed_tf(_stopword_free_tokens(spark, data_dir), "tokens", "title_tf", preset.HASHED_TF_BUCKETS)
+    tf = tf.where(F.col("split").isNotNull()).checkpoint(eager=True)
+    model = encoders.fit_idf(tf.where(F.col("split") == "train"), "title_tf")
+    return encoders.apply_idf(tf, model, "title_tf", "title_tf_idf").select("id", "split", "title_tf_idf")
+
+
+def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """5-dimensional word vectors learned from train titles; each title gets its mean vector."""
+    from scorecast import preset
+    from scorecast.operators import encoders
+
+    tokens = _stopword_free_tokens(spark, data_dir).where(F.col("split").isNotNull()).checkpoint(eager=True)
+    model = encoders.fit_word2vec(tokens.where(F.col("split") == "train"), "tokens", preset.WORD2VEC_SIZE,
+                                  seed=preset.SEED)
+    return encoders.apply_word2vec(tokens, model, "tokens", "title_vector").select("id", "split", "title_vector")
