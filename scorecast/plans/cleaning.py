@@ -95,3 +95,38 @@ def feature_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "feature_sink_roundtrip", path_tag(data_dir))
     sinks.write_table(cleaned(raw), path, fmt="json")
     return sinks.read_back(spark, path, schema=src.CLEAN_DDL, fmt="json")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+_MONTHS = """CASE WHEN created_utc >= 1141171200 AND created_utc < 1143849600 THEN 'train'
+                  WHEN created_utc >= 1143849600 AND created_utc < 1146441600 THEN 'test' END"""
+_TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT id, created_utc, {_MONTHS} AS split FROM submissions WHERE ({_MONTHS}) IS NOT NULL"""
+
+LABEL_PROJECTION_SQL = f"SELECT id, score AS label FROM ({_TRAIN})"
+
+NULL_WHITELIST_ROWS_SQL = "SELECT id, created_utc, subreddit FROM submissions WHERE whitelist_status IS NULL"
+
+DROP_PRESET_COLUMNS_SQL = f"SELECT {', '.join(preset.CLEAN_COLUMNS)} FROM submissions"
+
+FILL_WHITELIST_STATUS_SQL = "SELECT id, coalesce(whitelist_status, 'no_status') AS whitelist_status FROM submissions"
+
+INDICATOR_COLUMNS_SQL = """
+SELECT id, CASE WHEN subreddit_type = 'public' THEN 1 ELSE 0 END AS public,
+       CASE WHEN subreddit_type = 'archived' THEN 1 ELSE 0 END AS archived,
+       CASE WHEN whitelist_status = 'all_ads' THEN 1 ELSE 0 END AS all_ads,
+       CASE WHEN whitelist_status = 'promo_adult_nsfw' THEN 1 ELSE 0 END AS promo_adult_nsfw
+FROM submissions"""
+
+TABLE_SHAPE_SQL = f"""
+SELECT s.split, CAST(count(m.split) AS BIGINT) AS n_rows, CAST(16 AS INTEGER) AS n_cols
+FROM (VALUES ('train'), ('test')) s(split) LEFT JOIN (SELECT {_MONTHS} AS split FROM submissions) m
+  ON s.split = m.split GROUP BY s.split"""
+
+CLEAN_DUMPS_SQL = f"""
+SELECT id, {_MONTHS} AS split, created_utc, title, url, author, domain, subreddit, subreddit_type,
+       coalesce(whitelist_status, 'no_status') AS whitelist_status, num_comments, score, brand_safe, can_gild,
+       is_crosspostable, no_follow, over_18
+FROM submissions WHERE ({_MONTHS}) IS NOT NULL"""

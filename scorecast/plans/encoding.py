@@ -145,3 +145,81 @@ def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_entity_counts(df: DataFrame, entities: DataFrame) -> DataFrame:
     out = lookup_join(df, entities.checkpoint(eager=True), "id")
     return out.withColumn("title_ner_counts", F.coalesce(F.col("title_ner_counts"), F.lit(0)))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+_TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
+_TEST = "SELECT * FROM submissions WHERE created_utc >= 1143849600 AND created_utc < 1146441600"
+
+TARGET_PRIOR_SQL = f"SELECT avg(score) AS prior FROM ({_TRAIN})"
+
+LOOKUP_PAIRS_SQL = f"""
+SELECT domain, CASE WHEN domain IS NOT NULL AND count(*) > 20 THEN 1 ELSE 0 END AS commondomain
+FROM ({_TRAIN}) GROUP BY domain"""
+
+CATEGORY_INDEX_SQL = f"""
+SELECT subreddit, CAST(count(*) AS BIGINT) AS n,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, subreddit) - 1 AS INTEGER) AS subreddit_index
+FROM ({_TRAIN}) WHERE subreddit IS NOT NULL GROUP BY subreddit"""
+
+WINDOW_TARGET_MEAN_SQL = f"""
+SELECT id, author, domain, avg(score) OVER (PARTITION BY author) AS avg_author_score,
+       avg(score) OVER (PARTITION BY domain) AS domain_avg_score
+FROM ({_TRAIN})"""
+
+TARGET_MEAN_LOOKUP_SQL = f"""
+WITH p AS ({TARGET_PRIOR_SQL}),
+a AS (SELECT author, avg(score) AS m FROM ({_TRAIN}) WHERE author IS NOT NULL GROUP BY author),
+d AS (SELECT domain, avg(score) AS m FROM ({_TRAIN}) WHERE domain IS NOT NULL GROUP BY domain)
+SELECT t.id, t.author, t.domain, coalesce(a.m, p.prior) AS avg_author_score,
+       coalesce(d.m, p.prior) AS domain_avg_score
+FROM ({_TEST}) t CROSS JOIN p LEFT JOIN a ON t.author = a.author LEFT JOIN d ON t.domain = d.domain"""
+
+DOMAIN_FREQUENCY_SQL = f"""
+SELECT id, domain, CAST(CASE WHEN domain IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY domain) END AS BIGINT)
+       AS domaincount
+FROM ({_TRAIN})"""
+
+COMMON_DOMAIN_FLAG_SQL = f"""
+SELECT id, domain, CASE WHEN domain IS NOT NULL AND count(*) OVER (PARTITION BY domain) > 20 THEN 1 ELSE 0 END
+       AS commondomain
+FROM ({_TRAIN})"""
+
+COMMON_DOMAIN_LOOKUP_SQL = f"""
+WITH d AS (SELECT domain, count(*) AS n FROM ({_TRAIN}) WHERE domain IS NOT NULL GROUP BY domain)
+SELECT t.id, t.domain, CASE WHEN d.n > 20 THEN 1 ELSE 0 END AS commondomain
+FROM ({_TEST}) t LEFT JOIN d ON t.domain = d.domain"""
+
+SUBREDDIT_INDEX_LOOKUP_SQL = f"""
+WITH v AS ({CATEGORY_INDEX_SQL}), s AS (SELECT count(*) AS size FROM v)
+SELECT t.id, t.subreddit, CAST(coalesce(v.subreddit_index, s.size) AS INTEGER) AS subreddit_index
+FROM ({_TEST}) t CROSS JOIN s LEFT JOIN v ON t.subreddit = v.subreddit"""
+
+TEST_LOOKUP_ENCODING_SQL = f"""
+WITH p AS ({TARGET_PRIOR_SQL}), v AS ({CATEGORY_INDEX_SQL}), s AS (SELECT count(*) AS size FROM v),
+a AS (SELECT author, avg(score) AS m FROM ({_TRAIN}) WHERE author IS NOT NULL GROUP BY author),
+d AS (SELECT domain, avg(score) AS m, count(*) AS n FROM ({_TRAIN}) WHERE domain IS NOT NULL GROUP BY domain)
+SELECT t.id, t.author, t.domain, t.subreddit, coalesce(a.m, p.prior) AS avg_author_score,
+       coalesce(d.m, p.prior) AS domain_avg_score, CASE WHEN d.n > 20 THEN 1 ELSE 0 END AS commondomain,
+       CAST(coalesce(v.subreddit_index, s.size) AS INTEGER) AS subreddit_index
+FROM ({_TEST}) t CROSS JOIN p CROSS JOIN s LEFT JOIN a ON t.author = a.author
+LEFT JOIN d ON t.domain = d.domain LEFT JOIN v ON t.subreddit = v.subreddit"""
+
+_ONEHOT = f"""
+WITH v AS ({CATEGORY_INDEX_SQL}), s AS (SELECT CAST(count(*) AS INTEGER) AS size FROM v)
+SELECT t.id, t.subreddit,
+       CASE WHEN s.size = 0 THEN CAST([] AS INTEGER[])
+            ELSE list_transform(range(s.size), lambda x: CASE WHEN x = v.subreddit_index THEN 1 ELSE 0 END) END
+       AS subreddit_onehot
+FROM ({{rows}}) t CROSS JOIN s LEFT JOIN v ON t.subreddit = v.subreddit"""
+ONE_HOT_SUBREDDIT_SQL = _ONEHOT.replace("{rows}", _TRAIN)
+ONE_HOT_ALIGNED_SQL = _ONEHOT.replace("{rows}", _TEST)
+
+UNSEEN_KEY_COUNTS_SQL = " UNION ALL ".join(f"""
+SELECT '{k}' AS key_name, CAST(count(*) AS BIGINT) AS n_test,
+       CAST(count(*) FILTER (WHERE t.{k} IS NULL) AS BIGINT) AS n_null,
+       CAST(count(*) FILTER (WHERE t.{k} IS NOT NULL AND s.{k} IS NULL) AS BIGINT) AS n_unseen,
+       CAST(count(DISTINCT CASE WHEN t.{k} IS NOT NULL AND s.{k} IS NULL THEN t.{k} END) AS BIGINT)
+       AS n_distinct_unseen
+FROM ({_TEST}) t LEFT JOIN (SELECT DISTINCT {k} FROM ({_TRAIN})) s ON t.{k} = s.{k}""" for k in
+    ("author", "domain", "subreddit"))

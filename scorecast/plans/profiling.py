@@ -66,3 +66,46 @@ def prune_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog estimates of distinct values per column, for very large dumps."""
     return pf.approx_distinct_counts(common.train(spark, data_dir))
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) for tests: one
+# SELECT per raw column of the submissions schema, unioned.
+def _raw_columns() -> list[str]:
+    from scorecast.sources.submissions import SUBMISSIONS_DDL
+
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(SUBMISSIONS_DDL + ","):
+        depth += ch == "<"
+        depth -= ch == ">"
+        if ch == "," and depth == 0:
+            names.append(SUBMISSIONS_DDL[start:i].strip().split(" ")[0])
+            start = i + 1
+    return names
+
+
+_TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
+
+
+def _per_column(select: str) -> str:
+    return f"WITH t AS ({_TRAIN}) " + " UNION ALL ".join(select.format(c=c) for c in _raw_columns())
+
+
+COLUMN_PROFILE_SQL = _per_column("""
+SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count("{c}") AS BIGINT) AS n_null,
+       CAST(count(DISTINCT "{c}") AS BIGINT) AS n_distinct,
+       CAST(count(*) - count("{c}") AS DOUBLE) / count(*) AS null_share,
+       CAST((SELECT max(k) FROM (SELECT count(*) AS k FROM t GROUP BY "{c}")) AS DOUBLE) / count(*) AS top_share
+FROM t""")
+
+NULL_COUNTS_SQL = _per_column("""
+SELECT '{c}' AS column_name, CAST(count(*) - count("{c}") AS BIGINT) AS n_null FROM t""")
+
+DISTINCT_COUNTS_SQL = _per_column("""
+SELECT '{c}' AS column_name, CAST(count(DISTINCT "{c}") AS BIGINT) AS n_distinct FROM t""")
+
+CONSTANT_COLUMNS_SQL = f"""
+SELECT column_name FROM ({COLUMN_PROFILE_SQL}) WHERE n_rows > 0 AND n_distinct + (n_null > 0)::INT = 1"""
+
+SPARSE_COLUMNS_SQL = f"SELECT column_name, null_share FROM ({COLUMN_PROFILE_SQL}) WHERE null_share >= 0.8"
+
+DOMINANT_COLUMNS_SQL = f"SELECT column_name, top_share FROM ({COLUMN_PROFILE_SQL}) WHERE top_share >= 0.9"

@@ -122,3 +122,59 @@ def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     model = encoders.fit_word2vec(tokens.where(F.col("split") == "train"), "tokens", preset.WORD2VEC_SIZE,
                                   seed=preset.SEED)
     return encoders.apply_word2vec(tokens, model, "tokens", "title_vector").select("id", "split", "title_vector")
+
+
+# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+_TRANSLATED = """
+SELECT s.*, CASE WHEN s.title IS NULL THEN NULL ELSE coalesce(t.translated, s.title) END AS title_translated
+FROM submissions s LEFT JOIN (SELECT text, max(translated) AS translated FROM translations GROUP BY text) t
+  ON s.title = t.text"""
+_OUTER = r"'^[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+|[\s\x{0b}\x{1c}-\x{1f}\x{85}\p{Z}]+$'"
+
+TITLE_TRANSLATION_SQL = f"SELECT id, title, title_translated FROM ({_TRANSLATED})"
+
+WORD_COUNT_SQL = f"SELECT id, CAST(len(string_split(title_translated, ' ')) AS INTEGER) AS wordCount FROM ({_TRANSLATED})"
+
+TEXT_LENGTH_SQL = f"""
+SELECT id, CAST(length(title_translated) AS INTEGER) AS length_of_title, CAST(length(url) AS INTEGER) AS url_length
+FROM ({_TRANSLATED})"""
+
+AVG_WORD_LENGTH_SQL = f"""
+SELECT id, (length(title_translated) - len(string_split(title_translated, ' ')) + 1)
+           / CAST(len(string_split(title_translated, ' ')) AS DOUBLE) AS avg_word_length
+FROM ({_TRANSLATED})"""
+
+TOKENIZE_TITLE_SQL = f"""
+SELECT id, list_filter(regexp_split_to_array(lower(title_translated), '[^a-zA-Z0-9_]+'), lambda x: x <> '')
+       AS title_tokenized
+FROM ({_TRANSLATED})"""
+
+LEXICON_SENTIMENT_SQL = f"""
+WITH t AS ({_TRANSLATED}),
+w AS (SELECT word, avg(polarity) AS polarity FROM lexicon WHERE polarity IS NOT NULL GROUP BY word),
+d AS (SELECT DISTINCT title_translated FROM t WHERE title_translated IS NOT NULL),
+k AS (SELECT title_translated, unnest(list_filter(regexp_split_to_array(lower(title_translated), '[^a-zA-Z0-9_]+'),
+                                                  lambda x: x <> '')) AS word FROM d),
+s AS (SELECT k.title_translated, avg(w.polarity) AS sentiment FROM k JOIN w USING (word) GROUP BY 1)
+SELECT t.id, coalesce(s.sentiment, 0.0) AS title_sentiment FROM t LEFT JOIN s USING (title_translated)"""
+
+_URL_ENTROPY = f"""
+WITH u AS (SELECT DISTINCT url, regexp_replace(url, {_OUTER}, '', 'g') AS s FROM submissions WHERE url IS NOT NULL),
+c AS (SELECT url, s, unnest(string_split(s, '')) AS ch FROM u WHERE length(s) > 0),
+n AS (SELECT url, ch, count(*) AS k, any_value(length(s)) AS total FROM c GROUP BY url, ch)
+SELECT url, -sum((k / total) * log2(k / total)) AS entropy FROM n GROUP BY url"""
+_ENTROPY = "CASE WHEN s.url IS NULL THEN NULL ELSE coalesce(e.entropy, 0.0) END"
+_DIGITS = r"CAST(length(regexp_replace(s.url, '[^\p{Nd}]', '', 'g')) AS INTEGER)"
+
+URL_ENTROPY_SQL = f"SELECT s.id, {_ENTROPY} AS entropy FROM submissions s LEFT JOIN ({_URL_ENTROPY}) e ON s.url = e.url"
+
+DIGIT_COUNT_SQL = f"SELECT s.id, {_DIGITS} AS no_of_digits FROM submissions s"
+
+SQL_URL_FUNCTIONS_SQL = f"""
+SELECT s.id, {_ENTROPY} AS entropy, {_DIGITS} AS no_of_digits
+FROM submissions s LEFT JOIN ({_URL_ENTROPY}) e ON s.url = e.url"""
+
+EPOCH_TIMESTAMP_SQL = "SELECT id, make_timestamp(created_utc * 1000000) AS date FROM submissions"
+DAY_NAME_SQL = "SELECT id, dayname(make_timestamp(created_utc * 1000000)) AS day_of_week FROM submissions"
+HOUR_OF_DAY_SQL = "SELECT id, CAST(((created_utc % 86400 + 86400) % 86400) // 3600 AS INTEGER) AS hour FROM submissions"
+WEEK_DAY_SQL = "SELECT id, CAST(dayofweek(make_timestamp(created_utc * 1000000)) + 1 AS INTEGER) AS week_day FROM submissions"
