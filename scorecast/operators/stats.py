@@ -89,14 +89,7 @@ def binary_t_test(df: DataFrame, flags: Sequence[str], target: str, alpha: float
     return with_p.select("flag", "abs_t", "dof", "p", verdict.alias("verdict"))
 
 
-def _pair_aggs(a: str, b: str, i: int) -> list[Column]:
-    x, y = _num(a), _num(b)
-    return [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxx(y, x).alias(f"sxx{i}"),
-            F.regr_syy(y, x).alias(f"syy{i}"), F.regr_sxy(y, x).alias(f"sxy{i}")]
-
-
-def _pearson(i: int) -> Column:
-    n, sxx, syy, sxy = (F.col(f"{p}{i}") for p in ("n", "sxx", "syy", "sxy"))
+def _pearson(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     ok = (n >= 2) & (sxx > 0) & (syy > 0)
     r = F.when(ok, sxy / F.sqrt(sxx * syy))
     # Rounding can push |r| a hair past 1 for exactly collinear columns.
@@ -106,17 +99,24 @@ def _pearson(i: int) -> Column:
 def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """(col_a, col_b, n, r) per pair, over rows where both are non-NULL (pair by pair).
 
-    One aggregate computes every pair: each task keeps four running moments per pair and
-    only those are merged. r is NULL when n < 2 or either column is constant there.
-    Booleans count as 1 and 0.
+    Each row yields one (pair, x, y) entry per pair with both values present, and one
+    grouped aggregate keeps numerically stable co-moments per pair. Partial aggregation
+    leaves one row per pair per task, so the shuffle is tiny however many rows there are.
+    r is NULL when n < 2 or either column is constant there. Booleans count as 1 and 0.
     """
-    aggs = [c for i, (a, b) in enumerate(pairs) for c in _pair_aggs(a, b, i)]
-    row = df.agg(*aggs)
-    return row.select(F.inline(F.array(*[
-        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{i}").cast("long").alias("n"),
-                 _pearson(i).alias("r"))
+    spark = df.sparkSession
+    entries = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("pair"), _num(a).alias("x"), _num(b).alias("y"))
         for i, (a, b) in enumerate(pairs)
-    ])))
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    moments = entries.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"))
+    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
+    out = names.join(F.broadcast(moments), "pair", "left")
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
+    return out.select("pair", "col_a", "col_b", n.alias("n"),
+                      _pearson(n, F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r")).drop("pair")
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -130,9 +130,10 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     complete = df.where(keep)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     upper = pairwise_correlations(complete, pairs)
-    lower = upper.where(F.col("col_a") != F.col("col_b")).select(
-        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "n", "r")
-    return upper.unionByName(lower).select("col_a", "col_b", "r")
+    forward = F.struct(F.col("col_a"), F.col("col_b"), F.col("r"))
+    mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("r"))
+    both = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, mirrored))
+    return upper.select(F.inline(both))
 
 
 def histogram(df: DataFrame, col: str, low: int, high: int, bins: int) -> DataFrame:
