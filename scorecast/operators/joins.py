@@ -22,8 +22,9 @@ HOT_SHARE = 0.001
 SALT_BUCKETS = 64
 
 
-def _key_condition(left: DataFrame, right: DataFrame, key: str, null_safe: bool, rkey: str) -> Column:
-    return left[key].eqNullSafe(right[rkey]) if null_safe else left[key] == right[rkey]
+def _key_condition(left_key: str, right_key: str, null_safe: bool) -> Column:
+    left, right = F.col(left_key), F.col(right_key)
+    return left.eqNullSafe(right) if null_safe else left == right
 
 
 def lookup_join(df: DataFrame, lookup: DataFrame, key: str, *, null_safe: bool = False,
@@ -36,26 +37,28 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str, *, null_safe: bool =
     columns are appended; the key column is not repeated. The lookup should be a written
     or checkpointed table, so counting it does not recompute it.
     """
-    rkey = f"__lookup_{key}"
-    right = lookup.withColumnRenamed(key, rkey)
-    value_cols = [c for c in right.columns if c != rkey]
+    prefix = "__lookup_"
+    right = lookup.select(*[F.col(c).alias(prefix + c) for c in lookup.columns])
+    rkey = prefix + key
+    value_cols = [c for c in lookup.columns if c != key]
+    out_cols = [F.col(c) for c in df.columns] + [F.col(prefix + c).alias(c) for c in value_cols]
     n_lookup = lookup.count()
     if n_lookup <= broadcast_max_rows:
-        joined = df.join(F.broadcast(right), _key_condition(df, right, key, null_safe, rkey), "left")
-        return joined.drop(rkey)
+        joined = df.join(F.broadcast(right), _key_condition(key, rkey, null_safe), "left")
+        return joined.select(*out_cols)
     if freq is None:
-        joined = df.join(right, _key_condition(df, right, key, null_safe, rkey), "left")
-        return joined.drop(rkey)
+        joined = df.join(right, _key_condition(key, rkey, null_safe), "left")
+        return joined.select(*out_cols)
     if total_rows is None:
         total_rows = int(lookup.agg(F.sum(freq)).first()[0] or 0)
     hot_min = max(2, int(total_rows * hot_share))
+    rfreq = F.col(prefix + freq)
     # At most 1 / hot_share keys can reach hot_min rows, so this side is bounded.
-    hot = right.where(F.col(freq) >= hot_min).select(F.col(rkey).alias("__hot_key"), F.lit(True).alias("__hot"))
-    marked = df.join(F.broadcast(hot), _key_condition(df, hot, key, null_safe, "__hot_key"), "left").drop("__hot_key")
+    hot = lookup.where(F.col(freq) >= hot_min).select(F.col(key).alias("__hot_key"), F.lit(True).alias("__hot"))
+    marked = df.join(F.broadcast(hot), _key_condition(key, "__hot_key", null_safe), "left").drop("__hot_key")
     spread = F.xxhash64(*[F.col(c) for c in (salt_cols or df.columns)])
     left = marked.withColumn("__salt", F.when(F.col("__hot"), F.pmod(spread, F.lit(salt_buckets))).otherwise(F.lit(0)))
-    salts = F.when(F.col(freq) >= hot_min, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    right_salted = right.withColumn("__salt", F.explode(salts))
-    cond = _key_condition(left, right_salted, key, null_safe, rkey) & (left["__salt"] == right_salted["__salt"])
-    joined = left.join(right_salted, cond, "left")
-    return joined.select(*[left[c] for c in df.columns], *[right_salted[c] for c in value_cols])
+    salts = F.when(rfreq >= hot_min, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
+    right_salted = right.withColumn("__rsalt", F.explode(salts))
+    cond = _key_condition(key, rkey, null_safe) & (F.col("__salt") == F.col("__rsalt"))
+    return left.join(right_salted, cond, "left").select(*out_cols)
