@@ -89,11 +89,14 @@ def title_lookup(df: DataFrame, translations: DataFrame, polarity: DataFrame, ti
     cache = translation_table(translations).withColumnRenamed("text", title)
     translated = lookup_join(titles, cache, title).withColumn(
         "title_translated", F.coalesce(F.col("translated"), F.col(title))).drop("translated")
-    tokens = translated.select(title, F.explode(tx.tokenize("title_translated")).alias("word"))
+    # One row per token (or one NULL token for a title without any); every row of a title
+    # carries the same count and translation, so max() just picks them back up.
+    tokens = translated.select(title, "n", "title_translated",
+                               F.explode_outer(tx.tokenize("title_translated")).alias("word"))
     scored = lookup_join(tokens, polarity, "word")
-    sentiment = scored.groupBy(title).agg(F.avg("polarity").alias("title_sentiment"))
-    out = translated.join(sentiment, title, "left").select(
-        title, "n", "title_translated", F.coalesce(F.col("title_sentiment"), F.lit(0.0)).alias("title_sentiment"))
+    out = scored.groupBy(title).agg(
+        F.max("n").alias("n"), F.max("title_translated").alias("title_translated"),
+        F.coalesce(F.avg("polarity"), F.lit(0.0)).alias("title_sentiment"))
     return out.checkpoint(eager=True)
 
 
