@@ -136,20 +136,18 @@ def prune_reasons(profile: DataFrame, embed: list[str], redundant: list[str], ne
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the non-NULL distinct values of every column, in one pass.
 
-    Each task keeps one fixed-size sketch per column and only the sketches are shuffled,
-    so the cost does not grow with the number of distinct values.
+    Rows are unpivoted to (column, value) and one sketch is kept per column and task; only
+    the fixed-size sketches are shuffled, so the cost does not grow with the number of
+    distinct values.
     """
     spark = df.sparkSession
     fields = df.schema.fields
     kinds = [_kind(f.dataType) for f in fields]
-    sketches = df.agg(*[
-        F.approx_count_distinct(_value_key(F.col(f"`{f.name}`"), k, None), rsd).alias(f"c{i}")
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("column_index"), _value_key(F.col(f"`{f.name}`"), k, None).alias("v"))
         for i, (f, k) in enumerate(zip(fields, kinds))
-    ])
-    long_form = sketches.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("column_index"), F.col(f"c{i}").alias("n_distinct_approx"))
-        for i in range(len(fields))
     ])))
+    sketches = pairs.groupBy("column_index").agg(F.approx_count_distinct("v", rsd).alias("n_distinct_approx"))
     names = spark.createDataFrame([(i, f.name, k) for i, (f, k) in enumerate(zip(fields, kinds))], _PROFILE_SCHEMA)
-    return names.join(F.broadcast(long_form), "column_index").select(
-        "column_name", F.col("n_distinct_approx").cast("long"))
+    out = names.join(F.broadcast(sketches), "column_index", "left")
+    return out.select("column_name", F.coalesce(F.col("n_distinct_approx"), F.lit(0)).cast("long").alias("n_distinct_approx"))
