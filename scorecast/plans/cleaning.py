@@ -97,7 +97,7 @@ def feature_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_back(spark, path, schema=src.CLEAN_DDL, fmt="json")
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+# Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.
 _MONTHS = """CASE WHEN created_utc >= 1141171200 AND created_utc < 1143849600 THEN 'train'
                   WHEN created_utc >= 1143849600 AND created_utc < 1146441600 THEN 'test' END"""
 _TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"

@@ -147,7 +147,7 @@ def with_entity_counts(df: DataFrame, entities: DataFrame) -> DataFrame:
     return out.withColumn("title_ner_counts", F.coalesce(F.col("title_ner_counts"), F.lit(0)))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+# Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.
 _TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
 _TEST = "SELECT * FROM submissions WHERE created_utc >= 1143849600 AND created_utc < 1146441600"
 

@@ -119,7 +119,7 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return corr.unionByName(hist).unionByName(box).unionByName(grid)
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+# Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.
 _TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
 _TEST = "SELECT * FROM submissions WHERE created_utc >= 1143849600 AND created_utc < 1146441600"
 

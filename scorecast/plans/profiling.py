@@ -68,7 +68,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return pf.approx_distinct_counts(common.train(spark, data_dir))
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) for tests: one
+# Expected-result SQL (DuckDB dialect, tables registered under their names) for tests: one
 # SELECT per raw column of the submissions schema, unioned.
 def _raw_columns() -> list[str]:
     from scorecast.sources.submissions import SUBMISSIONS_DDL

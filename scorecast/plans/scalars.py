@@ -124,7 +124,7 @@ def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoders.apply_word2vec(tokens, model, "tokens", "title_vector").select("id", "split", "title_vector")
 
 
-# Reference SQL (DuckDB dialect, tables registered under their names) for tests.
+# Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.
 _TRANSLATED = """
 SELECT s.*, CASE WHEN s.title IS NULL THEN NULL ELSE coalesce(t.translated, s.title) END AS title_translated
 FROM submissions s LEFT JOIN (SELECT text, max(translated) AS translated FROM translations GROUP BY text) t

@@ -1,4 +1,4 @@
-"""Each job against its DuckDB reference SQL on the smallest tables and on the odd copy."""
+"""Each job against its expected-result SQL in DuckDB, on the smallest tables and on the odd copy."""
 
 import math
 import os
@@ -91,7 +91,7 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
-def test_job_matches_reference_sql(spark, tables, job, sql):
+def test_job_matches_expected_sql(spark, tables, job, sql):
     folder, con = tables
     df = job(spark, folder)
     expected = con.execute(sql).fetchall()
