@@ -70,17 +70,22 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Expected-result SQL (DuckDB dialect, tables registered under their names) for tests: one
 # SELECT per raw column of the submissions schema, unioned.
-def _raw_columns() -> list[str]:
+def _raw_fields() -> list[tuple[str, str]]:
     from scorecast.sources.submissions import SUBMISSIONS_DDL
 
-    names, depth, start = [], 0, 0
+    fields, depth, start = [], 0, 0
     for i, ch in enumerate(SUBMISSIONS_DDL + ","):
         depth += ch == "<"
         depth -= ch == ">"
         if ch == "," and depth == 0:
-            names.append(SUBMISSIONS_DDL[start:i].strip().split(" ")[0])
+            name, dtype = SUBMISSIONS_DDL[start:i].strip().split(" ", 1)
+            fields.append((name, dtype))
             start = i + 1
-    return names
+    return fields
+
+
+def _raw_columns() -> list[str]:
+    return [name for name, _ in _raw_fields()]
 
 
 _TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
@@ -109,3 +114,16 @@ SELECT column_name FROM ({COLUMN_PROFILE_SQL}) WHERE n_rows > 0 AND n_distinct +
 SPARSE_COLUMNS_SQL = f"SELECT column_name, null_share FROM ({COLUMN_PROFILE_SQL}) WHERE null_share >= 0.8"
 
 DOMINANT_COLUMNS_SQL = f"SELECT column_name, top_share FROM ({COLUMN_PROFILE_SQL}) WHERE top_share >= 0.9"
+
+_TWO_GROUPS = 'count(DISTINCT "{c}") + CAST(count(*) > count("{c}") AS INTEGER) = 2'
+_PLACEHOLDER_TEXT = (
+    "SELECT '{c}' AS column_name FROM t HAVING " + _TWO_GROUPS
+    + """ AND ((count(*) > count("{c}") AND bool_or("{c}" = ''))
+         OR (count(*) = count("{c}") AND bool_or("{c}" = '[deleted]') AND bool_or("{c}" = '')))""")
+_PLACEHOLDER_LIST = (
+    "SELECT '{c}' AS column_name FROM t HAVING " + _TWO_GROUPS
+    + """ AND count(*) > count("{c}") AND bool_or(len("{c}") = 0)""")
+
+PLACEHOLDER_COLUMNS_SQL = f"WITH t AS ({_TRAIN}) " + " UNION ALL ".join(
+    (_PLACEHOLDER_TEXT if dtype == "string" else _PLACEHOLDER_LIST).format(c=name)
+    for name, dtype in _raw_fields() if dtype == "string" or dtype.startswith("array<"))

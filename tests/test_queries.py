@@ -59,6 +59,7 @@ CASES = [
     (profiling.null_counts, profiling.NULL_COUNTS_SQL),
     (profiling.distinct_counts, profiling.DISTINCT_COUNTS_SQL),
     (profiling.constant_columns, profiling.CONSTANT_COLUMNS_SQL),
+    (profiling.placeholder_columns, profiling.PLACEHOLDER_COLUMNS_SQL),
     (profiling.sparse_columns, profiling.SPARSE_COLUMNS_SQL),
     (profiling.dominant_columns, profiling.DOMINANT_COLUMNS_SQL),
 ]
