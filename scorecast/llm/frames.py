@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorecast.session import checkpoint_root
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
-WORD = r"[^\x20\x09-\x0D]+"
+BROADCAST_ROWS = 300_000  # of a few numbers each, about 20 MB
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,6 +21,15 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def with_keys(df: DataFrame, keys: DataFrame, on: Column | str) -> DataFrame:
+    """Inner join of a wide table with a table of a few narrow columns, which should be cut.
+
+    Up to ``BROADCAST_ROWS`` rows are sent to every task, so the wide rows stay where they are. Beyond that both
+    sides are shuffled.
+    """
+    return df.join(F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys, on)
+
+
 def remainder(key: str, parts: int) -> Column:
     """crc32 of the key written as text, modulo ``parts``; NULL for a NULL key."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts

@@ -1,15 +1,15 @@
 """Near-duplicate texts by an exact Jaccard join on word shingles.
 
-Two sets of n shingles that are similar enough must share one of the first few shingles of each, whatever
-order the shingles are put in. Several global orders are used. Sets are candidates only if they meet that
-condition under every order, and candidates are verified on their whole sets.
+Put the shingles of two similar sets in any global order: then the first few shingles of each have at least
+``shared_firsts`` in common. Sets are candidates if that holds in the main order, and go on to be verified on
+their whole sets only if they also meet the condition in every other order.
 
 In all orders shingles that many texts share come last, so a common passage is no reason to compare texts. The
 work on large groups of near copies is kept down by links instead of pairs:
 
 1. Equal sets are one set from the start.
 2. In each bucket of sets that share a shingle, every set is compared with the bucket's hub: the set
-   that has most buckets in common with others.
+   with the most shingles that are common elsewhere, as the original of many copies has.
 3. Sets that these links have joined need no comparison. In buckets that still hold several components, all
    candidates from different components are compared, so no link between components is lost.
 
@@ -25,9 +25,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from scorecast.llm.components import connected, smallest_member
-from scorecast.llm.frames import cut, table
+from scorecast.llm.frames import cut, table, with_keys
 
 WORDS = 5
 PERCENT = 75
@@ -104,60 +105,90 @@ def _sets_and_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             "count": pa.array(np.append(np.zeros(n, np.int64), count[often]))})
 
 
-def first_shingles(found: np.ndarray, common: np.ndarray, order: int, percent: int = PERCENT) -> np.ndarray:
-    """Those of a set's shingles of which a similar set must hold one, under one of the orders.
+def shared_firsts(n):
+    """How many first shingles sets of ``n`` or more shingles share with a similar one; a number or a column."""
+    return 1 + n // 16 if isinstance(n, int) else 1 + F.floor(n / 16)
 
-    ``common`` has (hash, rank) columns sorted by hash; a higher rank comes later.
+
+def common_ranks(found: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """Rank of each shingle among the common ones, 0 for others. ``common`` has (hash, rank) rows sorted by hash."""
+    if not len(common):
+        return np.zeros(len(found), np.int64)
+    at = np.minimum(np.searchsorted(common[:, 0], found.view(np.int64)), len(common) - 1)
+    return np.where(common[at, 0] == found.view(np.int64), common[at, 1], 0)
+
+
+def first_shingles(found: np.ndarray, ranks: np.ndarray, order: int, percent: int) -> np.ndarray:
+    """The first shingles of a set in one of the orders.
+
+    A similar set holds ``percent`` of this one at least. So at most n - percent of n shingles that it lacks can
+    stand before the last of the shared firsts.
     """
-    n = len(found) - -(-len(found) * percent // 100) + 1
-    if n >= len(found):
-        return found
-    rank = np.zeros(len(found), np.int64)
-    if len(common):
-        at = np.minimum(np.searchsorted(common[:, 0], found.view(np.int64)), len(common) - 1)
-        rank = np.where(common[at, 0] == found.view(np.int64), common[at, 1], 0)
-    key = found if not order else mixed(found + np.uint64(order))
-    return found[np.lexsort((key, rank))[:n]]
+    n = len(found) - -(-len(found) * percent // 100) + shared_firsts(len(found))
+    key = mixed(found + np.uint64(order)) if order else found
+    return found[np.lexsort((key, ranks))[:n]]
 
 
 def _prefixes(shared, percent: int):
+    """(shingle, set_id, n, company) for the first shingles of each set of a batch, in the main order."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {set_id(found): found for data in _texts(batch) if len(found := shingles(data))}
-            firsts = [first_shingles(found, shared.value, 0, percent) for found in sets.values()]
+            ranks = [common_ranks(found, shared.value) for found in sets.values()]
+            firsts = [first_shingles(found, rank, 0, percent) for found, rank in zip(sets.values(), ranks)]
             if firsts:
-                yield pa.RecordBatch.from_pydict({
-                    "shingle": pa.array(np.concatenate(firsts).view(np.int64)),
-                    "set_id": pa.array(np.repeat(np.array(list(sets), np.int64), [len(f) for f in firsts]))})
+                lengths = [len(f) for f in firsts]
+                columns = {"set_id": list(sets), "n": [len(f) for f in sets.values()], "company": [np.count_nonzero(r) for r in ranks]}
+                yield pa.RecordBatch.from_pydict({"shingle": pa.array(np.concatenate(firsts).view(np.int64))} | {
+                    name: pa.array(np.repeat(np.array(values, np.int64), lengths)) for name, values in columns.items()})
     return rows
 
 
-def _whole_sets(shared, percent: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                sets = [shingles(data) for data in _texts(batch.slice(start, 500))]
-                yield pa.RecordBatch.from_pydict(
-                    {"set_id": pa.array([set_id(s) for s in sets], pa.int64()), "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))}
-                    | {f"first_{k}": pa.array([first_shingles(s, shared.value, k, percent).view(np.int64) for s in sets], pa.list_(pa.int64()))
-                       for k in range(ORDERS)})
-    return rows
+def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [shingles(data) for data in _texts(batch)]
+        yield pa.RecordBatch.from_pydict({"set_id": pa.array([set_id(s) for s in sets], pa.int64()),
+                                          "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
+
 
+def similar(shared, percent: int):
+    """A column function from two whole sets to whether they are similar enough, the other orders tried first."""
+    @F.arrow_udf(BooleanType())
+    def check(left: pa.Array, right: pa.Array) -> pa.Array:
+        found = []
+        for a, b in zip(left, right):
+            a, b = (x.values.to_numpy().view(np.uint64) for x in (a, b))
+            ranks, wanted = [common_ranks(x, shared.value) for x in (a, b)], shared_firsts(min(len(a), len(b)))
+            fits = all(common_count(*(first_shingles(x, rank, order, percent) for x, rank in zip((a, b), ranks))) >= wanted
+                       for order in range(1, ORDERS))
+            both = common_count(a, b) if fits else 0
+            found.append(fits and 100 * both >= percent * (len(a) + len(b) - both))
+        return pa.array(found, pa.bool_())
+    return check
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    own = sets.select("set_id", "shingles")
-    both = (pairs.join(own.withColumnsRenamed({"set_id": "a", "shingles": "of_a"}), "a")
-            .join(own.withColumnsRenamed({"set_id": "b", "shingles": "of_b"}), "b"))
-    both = both.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
-    return both.where(100 * F.col("shared") >= percent * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
+
+def common_count(a: np.ndarray, b: np.ndarray) -> int:
+    return len(np.intersect1d(a, b, assume_unique=True))
 
 
 def candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of the rows (a, b, n_a, n_b, order) that occur under every order and are of similar size."""
-    near = pairs.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")).where("a <> b")
-    return (near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .agg(F.bit_or(F.expr("shiftleft(1, order)")).alias("orders")).where(F.col("orders") == (1 << ORDERS) - 1).select("a", "b"))
+    """Distinct pairs (a, b) of the rows (a, b, n_a, n_b), one for each first shingle in common, that may be similar."""
+    smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    near = pairs.where("a <> b").where(100 * smaller >= percent * larger).withColumn("wanted", shared_firsts(smaller))
+    return (near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "wanted")
+            .agg(F.count(F.lit(1)).alias("common")).where("common >= wanted").select("a", "b"))
+
+
+def verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, shared, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose whole sets are similar enough."""
+    pairs = cut(pairs)
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = cut(members.join(needed, "set_id").groupBy("set_id").agg(F.min("id").alias("id")))
+    sets = cut(with_keys(texts, chosen.select("id").distinct(), "id").select("data")
+               .mapInArrow(_whole_sets, "set_id long, shingles array<long>").join(needed, "set_id").dropDuplicates(["set_id"]))
+    both = (pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "of_a"}), "a")
+            .join(sets.withColumnsRenamed({"set_id": "b", "shingles": "of_b"}), "b"))
+    return both.where(similar(shared, percent)("of_a", "of_b")).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
@@ -171,36 +202,25 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     common = sorted((r["shingle"], r["count"]) for r in counts.orderBy(F.desc("count"), "shingle").limit(COMMON).collect())
     shared = spark.sparkContext.broadcast(np.array(common, np.int64).reshape(-1, 2))
 
-    met, alike = texts.mapInArrow(_prefixes(shared, percent), "shingle long, set_id long"), Window.partitionBy("shingle")
-    meeting = (met.withColumn("several", F.min("set_id").over(alike) != F.max("set_id").over(alike))
-               .where("several").select("set_id").distinct())
-    chosen = cut(members.join(meeting, "set_id").groupBy("set_id").agg(F.min("id").alias("chosen")))
-    sets = (texts.join(chosen.select(F.col("chosen").alias("id")), "id").select("data")
-            .mapInArrow(_whole_sets(shared, percent), "set_id long, shingles array<long>, " + ", ".join(f"first_{k} array<long>" for k in range(ORDERS))))
-    sets = cut(sets.dropDuplicates(["set_id"]))
-
-    rows = None
-    for k in range(ORDERS):
-        own = sets.select("set_id", F.size("shingles").alias("n"), F.lit(k).alias("order"), F.explode(f"first_{k}").alias("shingle"))
-        rows = own if rows is None else rows.union(own)
-    bucket = ["order", "shingle"]
-    crowded = rows.groupBy(*bucket).agg(F.count(F.lit(1)).alias("members")).where("members > 1").select(*bucket)
-    rows = rows.join(crowded, bucket)
-    rows = cut(rows.join(rows.groupBy("set_id").agg(F.count(F.lit(1)).alias("company")), "set_id"))
-    hubs = rows.groupBy(*bucket).agg(F.max(F.struct("company", "set_id", "n")).alias("hub"))
-    with_hub = rows.join(hubs, bucket)
-    pairs = with_hub.select("order", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("hub.set_id").alias("b"), F.col("hub.n").alias("n_b"))
-    links = cut(verified(candidates(pairs, percent), sets, percent))
+    bucket = Window.partitionBy("shingle")
+    rows = (texts.mapInArrow(_prefixes(shared, percent), "shingle long, set_id long, n long, company long")
+            .withColumn("hub", F.max(F.struct("company", "set_id", "n")).over(bucket))
+            .withColumn("several", F.min("set_id").over(bucket) != F.max("set_id").over(bucket)).where("several"))
+    rows = cut(rows.select("shingle", "set_id", "n", F.col("hub.set_id").alias("hub"), F.col("hub.n").alias("n_hub")).distinct())
+    pairs = rows.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b"), F.col("n_hub").alias("n_b"))
+    links = cut(verified(candidates(pairs, percent), texts, members, shared, percent))
 
     roots = connected(links)
-    placed = with_hub.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
-    placed = (placed.withColumn("hub_id", F.col("hub.set_id")).join(roots.select(F.col("node").alias("hub_id"), F.col("root").alias("hub_root")), "hub_id", "left")
-              .select(*bucket, "set_id", "n", "root", (F.coalesce("hub_root", "hub_id") != F.col("root")).alias("apart")))
-    placed = cut(placed)
-    apart = placed.where("apart").select(*bucket, F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    others = placed.select(*bucket, F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    across = apart.join(others, bucket).where("root_a <> root_b")
-    more = verified(candidates(across, percent), sets, percent)
+    placed = (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
+              .withColumn("root", F.coalesce("root", "set_id"))
+              .withColumn("apart", F.coalesce("hub_root", "hub") != F.col("root")))
+    placed = cut(placed.withColumn("mixed", F.max("apart").over(bucket)).where("mixed").select("shingle", "set_id", "n", "root", "apart"))
+    apart = placed.where("apart").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+    others = placed.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "apart")
+    # Two sets that are both apart from the hub would meet twice.
+    across = apart.join(others, "shingle").where("root_a <> root_b and (not apart or a < b)")
+    more = verified(candidates(across, percent), texts, members, shared, percent)
 
     roots = connected(links.union(more))
     joined = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
