@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,3 +40,15 @@ def smallest_member(members: DataFrame, group: str, member: str, name: str) -> D
     """``members`` with the smallest value of ``member`` in each row's ``group``."""
     least = members.groupBy(group).agg(F.min(member).alias(name))
     return members.join(least, group)
+
+
+def roots_of(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest index that links lead to, for each of ``n`` indexes."""
+    root = np.arange(n)
+    while True:
+        before = root.copy()
+        np.minimum.at(root, a, root[b])
+        np.minimum.at(root, b, root[a])
+        root = root[root]
+        if (root == before).all():
+            return root

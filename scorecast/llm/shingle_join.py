@@ -12,6 +12,8 @@ work on large groups of near copies is kept down by links instead of pairs:
    with the most shingles that are common elsewhere, as the original of many copies has.
 3. Sets that these links have joined need no comparison. In buckets that still hold several components, all
    candidates from different components are compared, so no link between components is lost.
+4. Where many sets of a bucket are apart from its hub, as among heavily edited copies, the hub's sets are
+   compared in blocks inside tasks, and links leave a task, not pairs.
 
 Edge cases: a text of fewer than five words is one shingle of its whole sequence. A text without words, or
 NULL, has none, and is linked with nothing. Rows are kept as they are, also where ids repeat.
@@ -27,14 +29,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from scorecast.llm.components import connected, smallest_member
+from scorecast.llm.components import connected, roots_of, smallest_member
 from scorecast.llm.frames import cut, table, with_keys
 
 WORDS = 5
 PERCENT = 75
 ORDERS = 3
 COMMON = 100_000  # shingles that come last in all orders, the most common ones at the end
-_BLOCK = 1 << 20
+CROWD = 64  # sets apart from the hub in one bucket, from which on its sets are compared in blocks
+BLOCK = 512
+_BLOCK_BYTES = 1 << 20
 _ONE, _SHIFT = np.uint64(1), np.uint64(32)
 _RANDOM = np.random.default_rng(5).integers(0, 1 << 63, (3, 256)).astype(np.uint64) * np.uint64(2) + _ONE
 _BYTES, _PLACES, _WORD_PLACES = _RANDOM
@@ -51,7 +55,7 @@ def word_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of each word of a text given as UTF-8 bytes, ASCII letters in lower case."""
     found, start = [np.empty(0, np.uint64)], 0
     while start < len(data):
-        end = start + _BLOCK
+        end = start + _BLOCK_BYTES
         while end < len(data) and not _SPACE[data[end]]:  # blocks end between words
             end += 1
         part = data[start:end]
@@ -111,11 +115,12 @@ def shared_firsts(n):
 
 
 def common_ranks(found: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """Rank of each shingle among the common ones, 0 for others. ``common`` has (hash, rank) rows sorted by hash."""
-    if not len(common):
+    """Rank of each shingle among the common ones, 0 for others. ``common`` has the hashes, sorted, and their ranks."""
+    hashes, ranks = common
+    if not len(hashes):
         return np.zeros(len(found), np.int64)
-    at = np.minimum(np.searchsorted(common[:, 0], found.view(np.int64)), len(common) - 1)
-    return np.where(common[at, 0] == found.view(np.int64), common[at, 1], 0)
+    at = np.minimum(np.searchsorted(hashes, found.view(np.int64)), len(hashes) - 1)
+    return np.where(hashes[at] == found.view(np.int64), ranks[at], 0)
 
 
 def first_shingles(found: np.ndarray, ranks: np.ndarray, order: int, percent: int) -> np.ndarray:
@@ -151,24 +156,58 @@ def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
 
+class WholeSet:
+    """A set with its first shingles in the orders that candidates have not been tried in."""
+
+    def __init__(self, found: np.ndarray, common: np.ndarray, percent: int):
+        ranks = common_ranks(found, common)
+        self.all, self.percent = frozenset(found.tolist()), percent
+        self.firsts = [frozenset(first_shingles(found, ranks, order, percent).tolist()) for order in range(1, ORDERS)]
+
+    def is_like(self, other: WholeSet) -> bool:
+        wanted = shared_firsts(min(len(self.all), len(other.all)))
+        if any(len(a & b) < wanted for a, b in zip(self.firsts, other.firsts)):
+            return False
+        both = len(self.all & other.all)
+        return 100 * both >= self.percent * (len(self.all) + len(other.all) - both)
+
+
 def similar(shared, percent: int):
-    """A column function from two whole sets to whether they are similar enough, the other orders tried first."""
+    """A column function from two whole sets to whether they are similar enough."""
     @F.arrow_udf(BooleanType())
     def check(left: pa.Array, right: pa.Array) -> pa.Array:
-        found = []
-        for a, b in zip(left, right):
-            a, b = (x.values.to_numpy().view(np.uint64) for x in (a, b))
-            ranks, wanted = [common_ranks(x, shared.value) for x in (a, b)], shared_firsts(min(len(a), len(b)))
-            fits = all(common_count(*(first_shingles(x, rank, order, percent) for x, rank in zip((a, b), ranks))) >= wanted
-                       for order in range(1, ORDERS))
-            both = common_count(a, b) if fits else 0
-            found.append(fits and 100 * both >= percent * (len(a) + len(b) - both))
-        return pa.array(found, pa.bool_())
+        pairs = ((WholeSet(x.values.to_numpy().view(np.uint64), shared.value, percent) for x in pair) for pair in zip(left, right))
+        return pa.array([a.is_like(b) for a, b in pairs], pa.bool_())
     return check
 
 
-def common_count(a: np.ndarray, b: np.ndarray) -> int:
-    return len(np.intersect1d(a, b, assume_unique=True))
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    met = times > 1
+    column, owner = (np.cumsum(met) - 1)[column[met[column]]], owner[met[column]]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(met.sum()), 4096):
+        part = slice(*np.searchsorted(column, (start, start + 4096)))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[part], column[part] - start] = 1
+        common += holds @ holds.T
+    return common.astype(np.int64)
+
+
+def _linked_in_block(percent: int):
+    """Links between sets of different components in a block, one for each set at most."""
+    def links(block: pa.Table) -> pa.Table:
+        names, root = block["set_id"].to_numpy(), block["root"].to_numpy()
+        sets = [x.values.to_numpy() for x in block["shingles"]]
+        sizes, both = np.array([len(s) for s in sets]), overlaps(sets)
+        a, b = np.nonzero((100 * both >= percent * (sizes[:, None] + sizes - both)) & (root[:, None] != root))
+        first = roots_of(len(sets), a, b)
+        return pa.table({"a": pa.array(names), "b": pa.array(names[first])})
+    return links
 
 
 def candidates(pairs: DataFrame, percent: int) -> DataFrame:
@@ -179,18 +218,33 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("common")).where("common >= wanted").select("a", "b"))
 
 
+def whole_sets(needed: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(set_id, shingles) of the sets in ``needed``, each read from one text."""
+    chosen = cut(members.join(needed, "set_id").groupBy("set_id").agg(F.min("id").alias("id")))
+    return cut(with_keys(texts, chosen.select("id").distinct(), "id").select("data")
+               .mapInArrow(_whole_sets, "set_id long, shingles array<long>").join(needed, "set_id").dropDuplicates(["set_id"]))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, shared, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose whole sets are similar enough."""
     pairs = cut(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    chosen = cut(members.join(needed, "set_id").groupBy("set_id").agg(F.min("id").alias("id")))
-    sets = cut(with_keys(texts, chosen.select("id").distinct(), "id").select("data")
-               .mapInArrow(_whole_sets, "set_id long, shingles array<long>").join(needed, "set_id").dropDuplicates(["set_id"]))
+    sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), texts, members)
     both = (pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"set_id": "b", "shingles": "of_b"}), "b"))
     return both.where(similar(shared, percent)("of_a", "of_b")).select("a", "b")
 
 
+def linked_in_blocks(groups: DataFrame, texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between components among the sets (hub, set_id, root) of each hub."""
+    sizes = groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id", F.lit("block")), F.col("blocks"))
+    every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
+    placed = (groups.join(sizes, "hub").withColumn("own", own).withColumn("other", F.explode(every))
+              .select("hub", "set_id", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    sets = whole_sets(groups.select("set_id").distinct(), texts, members)
+    return placed.join(sets, "set_id").groupBy("hub", "low", "high").applyInArrow(_linked_in_block(percent), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
     """(key, n_shingles, component_id) of each row; the component is named by its smallest key."""
     spark = docs.sparkSession
@@ -200,7 +254,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     counts = scanned.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("count"))
     # At most COMMON rows of two numbers. Any list gives a valid order; this one gives small buckets.
     common = sorted((r["shingle"], r["count"]) for r in counts.orderBy(F.desc("count"), "shingle").limit(COMMON).collect())
-    shared = spark.sparkContext.broadcast(np.array(common, np.int64).reshape(-1, 2))
+    shared = spark.sparkContext.broadcast(np.ascontiguousarray(np.array(common, np.int64).reshape(-1, 2).T))
 
     bucket = Window.partitionBy("shingle")
     rows = (texts.mapInArrow(_prefixes(shared, percent), "shingle long, set_id long, n long, company long")
@@ -215,12 +269,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
               .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
               .withColumn("root", F.coalesce("root", "set_id"))
               .withColumn("apart", F.coalesce("hub_root", "hub") != F.col("root")))
-    placed = cut(placed.withColumn("mixed", F.max("apart").over(bucket)).where("mixed").select("shingle", "set_id", "n", "root", "apart"))
+    placed = cut(placed.withColumn("n_apart", F.sum(F.col("apart").cast("int")).over(bucket)).where("n_apart > 0")
+                 .select("shingle", "set_id", "n", "root", "apart", "hub", "n_apart"))
+    # Sets that share a bucket of a crowded hub meet there, so pairs are needed for the other buckets only.
+    crowded = placed.groupBy("hub").agg(F.max("n_apart").alias("most")).where(F.col("most") >= CROWD).select("hub")
+    groups = cut(placed.join(crowded, "hub").select("hub", "set_id", "root").distinct())
+    in_blocks = linked_in_blocks(groups, texts, members, percent)
+    placed = placed.join(crowded, "hub", "left_anti")
     apart = placed.where("apart").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
     others = placed.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "apart")
     # Two sets that are both apart from the hub would meet twice.
     across = apart.join(others, "shingle").where("root_a <> root_b and (not apart or a < b)")
-    more = verified(candidates(across, percent), texts, members, shared, percent)
+    more = verified(candidates(across, percent), texts, members, shared, percent).union(in_blocks)
 
     roots = connected(links.union(more))
     joined = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
