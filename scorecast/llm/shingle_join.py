@@ -10,8 +10,8 @@ work on large groups of near copies is kept down by links instead of pairs:
 1. Equal sets are one set from the start.
 2. In each bucket of sets that share a shingle, every set is compared with the bucket's hub: the set
    with the most shingles that are common elsewhere, as the original of many copies has.
-3. Sets that these links have joined need no comparison. In buckets that still hold several components, all
-   candidates from different components are compared, so no link between components is lost.
+3. Sets that these links have joined to the same hub need no comparison. In buckets that still hold several such
+   groups, all candidates from different groups are compared, so no link between groups is lost.
 4. Where many sets of a bucket are apart from its hub, as among heavily edited copies, the hub's sets are
    compared in blocks inside tasks, and links leave a task, not pairs.
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from scorecast.llm.components import connected, roots_of, smallest_member
+from scorecast.llm.components import connected, leaders, roots_of, smallest_member
 from scorecast.llm.frames import cut, table, with_keys
 
 WORDS = 5
@@ -264,7 +264,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     pairs = rows.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b"), F.col("n_hub").alias("n_b"))
     links = cut(verified(candidates(pairs, percent), texts, members, shared, percent))
 
-    roots = connected(links)
+    roots = cut(leaders(links))
     placed = (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
               .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
               .withColumn("root", F.coalesce("root", "set_id"))
