@@ -38,8 +38,9 @@ def apply_idf(df: DataFrame, model, tf: str, out: str) -> DataFrame:
 
 
 def fit_word2vec(train: DataFrame, tokens: str, size: int, min_count: int = 1, seed: int = 42):
-    """Word vectors learned from the train token arrays (NULL arrays skipped)."""
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens, outputCol="__w2v")
+    """Word vectors learned from the train token arrays (NULL arrays skipped), in as many tasks as there are cores."""
+    partitions = train.sparkSession.sparkContext.defaultParallelism
+    w2v = Word2Vec(numPartitions=partitions, vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens, outputCol="__w2v")
     return w2v.fit(train.where(F.col(tokens).isNotNull()).select(tokens))
 
 

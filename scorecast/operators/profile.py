@@ -106,6 +106,16 @@ def is_placeholder(profile: DataFrame) -> Column:
     )
 
 
+def null_profile(df: DataFrame) -> DataFrame:
+    """(column_name, n_rows, n_null, null_share) per column, from one aggregate that shuffles one row per task."""
+    n = F.count(F.lit(1)).alias("n_rows")
+    counts = df.agg(n, *[F.count_if(F.col(c).isNull()).alias(f"null_{i}") for i, c in enumerate(df.columns)])
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("n_rows"), F.col(f"null_{i}").alias("n_null"))
+                     for i, c in enumerate(df.columns)])
+    return counts.select(F.inline(each)).withColumn(
+        "null_share", F.try_divide(F.col("n_null").cast("double"), F.col("n_rows").cast("double")))
+
+
 def is_sparse(threshold: float) -> Column:
     return (F.col("n_rows") > 0) & (F.col("null_share") >= F.lit(threshold))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scorecast import preset
 from scorecast.operators import columns as cols
 from scorecast.plans import common, profiling
-from scorecast.session import path_tag, work_path
+from scorecast.session import run_path
 from scorecast.sources import sinks
 from scorecast.sources import submissions as src
 
@@ -75,7 +75,7 @@ def write_clean(df: DataFrame, path: str) -> DataFrame:
 def clean_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read with the declared schema, split by month, prune, fill, and write both tables."""
     raw = spark.read.schema(src.SUBMISSIONS_DDL).parquet(src.table_path(data_dir, "submissions"))
-    return write_clean(cleaned(raw), work_path(spark, "clean_dumps", path_tag(data_dir)))
+    return write_clean(cleaned(raw), run_path(spark, "clean_dumps"))
 
 
 def learned_prune_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,14 +85,14 @@ def learned_prune_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = [r["column_name"] for r in reasons.where(F.col("reason").isNull()).orderBy("column_index").collect()]
     both = src.both_months(common.submissions(spark, data_dir))
     out = cols.fill_nulls(both.select(*kept, "split"), preset.FILL_VALUES)
-    sinks.write_table(out, work_path(spark, "learned_prune_clean", path_tag(data_dir)), partition_by=["split"])
+    sinks.write_table(out, run_path(spark, "learned_prune_clean"), partition_by=["split"])
     return reasons.select("column_name", "reason", F.col("reason").isNull().alias("kept"))
 
 
 def feature_sink_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned months as line-delimited JSON in parallel; read back with the schema."""
     raw = spark.read.schema(src.SUBMISSIONS_DDL).parquet(src.table_path(data_dir, "submissions"))
-    path = work_path(spark, "feature_sink_roundtrip", path_tag(data_dir))
+    path = run_path(spark, "feature_sink_roundtrip")
     sinks.write_table(cleaned(raw), path, fmt="json")
     return sinks.read_back(spark, path, schema=src.CLEAN_DDL, fmt="json")
 

@@ -10,13 +10,13 @@ from scorecast.models.features import FeatureModel
 from scorecast.operators import lookups as lk
 from scorecast.operators.joins import lookup_join
 from scorecast.plans import cleaning, common
-from scorecast.session import path_tag, work_path
+from scorecast.session import run_path
 from scorecast.sources import sinks
 
 
 def fit_lookups(spark: SparkSession, data_dir: str) -> FeatureModel:
     """Lookups learned from the raw train month, saved under the checkpoint folder."""
-    return FeatureModel.fit(common.train(spark, data_dir), work_path(spark, "lookups", path_tag(data_dir)))
+    return FeatureModel.fit(common.train(spark, data_dir), run_path(spark, "lookups"))
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,12 +119,11 @@ def unseen_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_tables(spark: SparkSession, data_dir: str) -> tuple[FeatureModel, DataFrame]:
     """Clean both months, fit the feature model on train, and write both feature tables."""
     clean = cleaning.clean_dumps(spark, data_dir)
-    tag = path_tag(data_dir)
-    model = FeatureModel.fit(clean.where(F.col("split") == "train"), work_path(spark, "feature_model", tag))
+    model = FeatureModel.fit(clean.where(F.col("split") == "train"), run_path(spark, "feature_model"))
     translations = common.side_table(spark, data_dir, "translations")
     lexicon = common.side_table(spark, data_dir, "lexicon")
     parts = [model.transform(clean.where(F.col("split") == s), s, translations, lexicon) for s in ("train", "test")]
-    path = work_path(spark, "build_features", tag)
+    path = run_path(spark, "build_features")
     sinks.write_table(parts[0].unionByName(parts[1]), path, partition_by=["split"])
     from scorecast.models.features import FEATURE_COLUMNS
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast import preset
@@ -13,8 +13,8 @@ from scorecast.models import regression as rg
 from scorecast.models import tuning as tn
 from scorecast.models import vectors as vec
 from scorecast.models.features import FeatureModel
-from scorecast.plans import encoding
-from scorecast.session import path_tag, work_path
+from scorecast.plans import cleaning, common, encoding
+from scorecast.session import path_tag, run_path, work_path
 
 
 @dataclass
@@ -171,14 +171,18 @@ def save_scoring_model(p: Projected, regressor, path: str) -> PipelineModel:
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the baseline linear model with its feature steps, reload it, and compare predictions."""
     p = projected(spark, data_dir)
-    path = work_path(spark, "saved_linear", path_tag(data_dir))
+    path = run_path(spark, "saved_linear")
     in_memory = save_scoring_model(p, rg.linear(), path)
     reloaded = PipelineModel.load(f"{path}/pipeline")
     p.feature_model.copy_to(spark, f"{path}/features")
-    FeatureModel.load(spark, f"{path}/features")
-    # Row numbers are fixed by the checkpoint, so both predictions pair up row by row.
-    test_inputs = p.inputs.where(F.col("split") == "test")
-    keyed = test_inputs.withColumn("__row", F.monotonically_increasing_id()).checkpoint(eager=True)
-    a = in_memory.transform(keyed).select("__row", "id", "prediction")
-    b = reloaded.transform(keyed).select("__row", F.col("prediction").alias("reloaded_prediction"))
-    return a.join(b, "__row").select("id", "prediction", "reloaded_prediction")
+    features = FeatureModel.load(spark, f"{path}/features")
+    clean = cleaning.cleaned(common.test(spark, data_dir)).where(F.col("split") == "test")
+    table = features.transform(clean, "test", common.side_table(spark, data_dir, "translations"),
+                               common.side_table(spark, data_dir, "lexicon"))
+    entities = encoding.entity_lookup(spark, data_dir)
+    inputs = vec.model_inputs(encoding.with_entity_counts(table, entities), features.vocab_size)
+    # Rows of one id pair up in the order of their predictions.
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("prediction"))
+    a = in_memory.transform(p.inputs.where(F.col("split") == "test")).select("id", "prediction", nth.alias("__nth"))
+    b = reloaded.transform(inputs).select("id", F.col("prediction").alias("reloaded_prediction"), nth.alias("__nth"))
+    return a.join(b, ["id", "__nth"]).select("id", "prediction", "reloaded_prediction")

@@ -25,7 +25,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return train_profile(spark, data_dir).select("column_name", "n_null")
+    return pf.null_profile(common.train(spark, data_dir)).select("column_name", "n_null")
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def placeholder_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = train_profile(spark, data_dir)
+    p = pf.null_profile(common.train(spark, data_dir))
     return p.where(pf.is_sparse(preset.SPARSE_SHARE)).select("column_name", "null_share")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,13 +57,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, job: str, *parts: str) -> str:
-    """A stable folder for one job's written tables under the checkpoint root.
-
-    Rerunning a job replaces what it wrote before, so outputs never pile up.
-    """
+    """A folder under the checkpoint root that stays the same between runs, for jobs that resume."""
     return "/".join([checkpoint_root(spark).rstrip("/"), "scorecast", job, *parts])
 
 
+def run_path(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of a job, so results that are read later never change under their reader."""
+    return work_path(spark, job, uuid.uuid4().hex)
+
+
 def path_tag(path: str) -> str:
     """A short, stable tag for an input path, so jobs over different inputs never share state."""
     return hashlib.sha1(path.encode("utf-8")).hexdigest()[:12]

@@ -9,6 +9,7 @@ a job resumes from its checkpoint and processes only new files.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,12 @@ from scorecast.sources import submissions as src
 
 
 def arriving_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Submission files under ``path`` (a folder or glob) as a stream with the declared schema."""
+    """Submission files under ``path`` (a folder or glob) as a stream with the declared schema.
+
+    Files count whatever their age, as an archive can hold older ones than those read already.
+    """
     return (spark.readStream.schema(src.SUBMISSIONS_DDL).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+            .option("maxFileAge", "36500d").parquet(path))
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -33,6 +37,18 @@ def table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Note that a model is saved whole, so a restarted stream goes on with it instead of fitting anew."""
+    spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    try:
+        return spark.read.parquet(f"{path}/complete").count() == 1
+    except AnalysisException:
+        return False
+
+
 def _run_until_caught_up(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -87,8 +103,11 @@ def encode_test_rows(model: FeatureModel):
 
 def stream_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving test-month rows encoded with lookups learned once from the train month."""
-    model = encoding.fit_lookups(spark, data_dir)
     base = work_path(spark, "stream_test_features", path_tag(data_dir))
+    if not is_complete(spark, f"{base}/lookups"):
+        encoding.fit_lookups(spark, data_dir).copy_to(spark, f"{base}/lookups")
+        mark_complete(spark, f"{base}/lookups")
+    model = FeatureModel.load(spark, f"{base}/lookups")
     append_batches(arriving_files(spark, table_glob(data_dir, "submissions")), encode_test_rows(model),
                    f"{base}/result", f"{base}/checkpoint")
     return read_batches(spark, f"{base}/result", TEST_ENCODING_COLUMNS)
@@ -122,7 +141,9 @@ def save_tuned_linear(spark: SparkSession, data_dir: str, path: str) -> None:
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving test-month rows scored by the saved tuned linear model."""
     base = work_path(spark, "stream_score_posts", path_tag(data_dir))
-    save_tuned_linear(spark, data_dir, f"{base}/model")
+    if not is_complete(spark, f"{base}/model"):
+        save_tuned_linear(spark, data_dir, f"{base}/model")
+        mark_complete(spark, f"{base}/model")
     append_batches(arriving_files(spark, table_glob(data_dir, "submissions")),
                    score_test_rows(spark, data_dir, f"{base}/model"), f"{base}/result", f"{base}/checkpoint")
     return read_batches(spark, f"{base}/result", ["id", "prediction"])
