@@ -219,10 +219,10 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def whole_sets(needed: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
-    """(set_id, shingles) of the sets in ``needed``, each read from one text."""
+    """(set_id, shingles) of the sets in ``needed``, each read from one text. Where ids repeat, it may hold more."""
     chosen = cut(members.join(needed, "set_id").groupBy("set_id").agg(F.min("id").alias("id")))
     return cut(with_keys(texts, chosen.select("id").distinct(), "id").select("data")
-               .mapInArrow(_whole_sets, "set_id long, shingles array<long>").join(needed, "set_id").dropDuplicates(["set_id"]))
+               .mapInArrow(_whole_sets, "set_id long, shingles array<long>"))
 
 
 def verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, shared, percent: int) -> DataFrame:
