@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorecast.session import checkpoint_root
+from scorecast.session import run_path
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 BROADCAST_ROWS = 300_000  # of a few numbers each, about 20 MB
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,9 +17,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """``df`` written to the cluster's checkpoint folder, so a lost executor never recomputes its past."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as a table below the cluster's checkpoint folder, so a lost executor never recomputes its past.
+
+    The files of its shuffles are removed at once, as nothing reads them again.
+    """
+    spark, path = df.sparkSession, run_path(df.sparkSession, "steps")
+    before = spark.conf.get(CLEAN_UP, "false")
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_keys(df: DataFrame, keys: DataFrame, on: Column | str) -> DataFrame:
