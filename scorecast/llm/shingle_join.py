@@ -173,11 +173,18 @@ class WholeSet:
 
 
 def similar(shared, percent: int):
-    """A column function from two whole sets to whether they are similar enough."""
+    """A column function from two whole sets, and the id of the second one, to whether they are similar enough."""
+    def whole(shingles: pa.ListScalar) -> WholeSet:
+        return WholeSet(shingles.values.to_numpy().view(np.uint64), shared.value, percent)
+
     @F.arrow_udf(BooleanType())
-    def check(left: pa.Array, right: pa.Array) -> pa.Array:
-        pairs = ((WholeSet(x.values.to_numpy().view(np.uint64), shared.value, percent) for x in pair) for pair in zip(left, right))
-        return pa.array([a.is_like(b) for a, b in pairs], pa.bool_())
+    def check(left: pa.Array, right: pa.Array, right_id: pa.Array) -> pa.Array:
+        found, last, other = [], None, None
+        for a, b, name in zip(left, right, right_id.to_pylist()):
+            if name != last:  # rows of the same right set mostly follow each other
+                last, other = name, whole(b)
+            found.append(whole(a).is_like(other))
+        return pa.array(found, pa.bool_())
     return check
 
 
@@ -225,13 +232,25 @@ def whole_sets(needed: DataFrame, texts: DataFrame, members: DataFrame) -> DataF
                .mapInArrow(_whole_sets, "set_id long, shingles array<long>"))
 
 
+def rarer_first(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b), where ``a`` is the end that fewer pairs name. A hub of many pairs is ``b`` in all of them."""
+    many = pairs.select(F.explode(F.array("a", "b")).alias("end")).groupBy("end").agg(F.count(F.lit(1)).alias("many"))
+    counted = pairs.join(many.toDF("a", "many_a"), "a").join(many.toDF("b", "many_b"), "b")
+    swapped = F.col("many_a") > F.col("many_b")
+    return counted.select(F.when(swapped, F.col("b")).otherwise(F.col("a")).alias("a"),
+                          F.when(swapped, F.col("a")).otherwise(F.col("b")).alias("b"))
+
+
 def verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, shared, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) whose whole sets are similar enough."""
-    pairs = cut(pairs)
+    """Those of the pairs (a, b) whose whole sets are similar enough.
+
+    The set of ``a`` travels with each of its pairs to the set of ``b``.
+    """
+    pairs = cut(rarer_first(cut(pairs)))
     sets = whole_sets(pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct(), texts, members)
     both = (pairs.join(sets.withColumnsRenamed({"set_id": "a", "shingles": "of_a"}), "a")
             .join(sets.withColumnsRenamed({"set_id": "b", "shingles": "of_b"}), "b"))
-    return both.where(similar(shared, percent)("of_a", "of_b")).select("a", "b")
+    return both.where(similar(shared, percent)("of_a", "of_b", "b")).select("a", "b")
 
 
 def linked_in_blocks(groups: DataFrame, texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
