@@ -11,7 +11,8 @@ work on large groups of near copies is kept down by links instead of pairs:
 2. In each bucket of sets that share a shingle, every set is compared with the bucket's hub: the set
    with the most shingles that are common elsewhere, as the original of many copies has.
 3. Sets that these links have joined to the same hub need no comparison. In buckets that still hold several such
-   groups, all candidates from different groups are compared, so no link between groups is lost.
+   groups, each set is compared with its closest candidate from another group, and then all candidates whose groups
+   are still apart are compared, so no link between groups is lost.
 4. Where many sets of a bucket are apart from its hub, as among heavily edited copies, the hub's sets are
    compared in blocks inside tasks, and links leave a task, not pairs.
 
@@ -222,7 +223,22 @@ def candidates(pairs: DataFrame, percent: int) -> DataFrame:
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     near = pairs.where("a <> b").where(100 * smaller >= percent * larger).withColumn("wanted", shared_firsts(smaller))
     return (near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "wanted")
-            .agg(F.count(F.lit(1)).alias("common")).where("common >= wanted").select("a", "b"))
+            .agg(F.count(F.lit(1)).alias("common")).where("common >= wanted").select("a", "b", "common"))
+
+
+def closest(pairs: DataFrame) -> DataFrame:
+    """Of the pairs (a, b, common) the one that has most in common for each ``a`` and each ``b``."""
+    way = lambda end, other: F.struct(F.col(end).alias("end"), F.struct("common", F.col(other).alias("other")).alias("most"))
+    ends = pairs.select(F.inline(F.array(way("a", "b"), way("b", "a"))))
+    best = ends.groupBy("end").agg(F.max("most")["other"].alias("other"))
+    return best.select(F.least("end", "other").alias("a"), F.greatest("end", "other").alias("b")).distinct()
+
+
+def still_apart(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose ends the links don't connect."""
+    roots = connected(links)
+    placed = (pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left"))
+    return placed.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def whole_sets(needed: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
@@ -293,15 +309,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     # Sets that share a bucket of a crowded hub meet there, so pairs are needed for the other buckets only.
     crowded = placed.groupBy("hub").agg(F.max("n_apart").alias("most")).where(F.col("most") >= CROWD).select("hub")
     groups = cut(placed.join(crowded, "hub").select("hub", "set_id", "root").distinct())
-    in_blocks = linked_in_blocks(groups, texts, members, percent)
+    links = links.union(cut(linked_in_blocks(groups, texts, members, percent)))
     placed = placed.join(crowded, "hub", "left_anti")
     apart = placed.where("apart").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
     others = placed.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "apart")
     # Two sets that are both apart from the hub would meet twice.
     across = apart.join(others, "shingle").where("root_a <> root_b and (not apart or a < b)")
-    more = verified(candidates(across, percent), texts, members, shared, percent).union(in_blocks)
+    across = cut(candidates(across, percent))
+    best = cut(closest(across))
+    links = links.union(cut(verified(best, texts, members, shared, percent)))
+    rest = still_apart(across.join(best, ["a", "b"], "left_anti"), links)
 
-    roots = connected(links.union(more))
+    roots = connected(links.union(verified(rest, texts, members, shared, percent)))
     joined = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     full = smallest_member(joined.where("n > 0"), "root", "id", "component_id")
     empty = joined.where("n = 0").withColumn("component_id", F.col("id"))
