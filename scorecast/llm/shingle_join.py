@@ -37,7 +37,7 @@ WORDS = 5
 PERCENT = 75
 ORDERS = 3
 COMMON = 100_000  # shingles that come last in all orders, the most common ones at the end
-CROWD = 64  # sets apart from the hub in one bucket, from which on its sets are compared in blocks
+CROWD = 512  # sets apart from the hub in one bucket, from which on its sets are compared in blocks
 BLOCK = 512
 _BLOCK_BYTES = 1 << 20
 _ONE, _SHIFT = np.uint64(1), np.uint64(32)
@@ -280,7 +280,8 @@ def linked_in_blocks(groups: DataFrame, texts: DataFrame, members: DataFrame, pe
     return placed.join(sets, "set_id").groupBy("hub", "low", "high").applyInArrow(_linked_in_block(percent), "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", percent: int = PERCENT,
+                    crowd: int = CROWD) -> DataFrame:
     """(key, n_shingles, component_id) of each row; the component is named by its smallest key."""
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
@@ -307,7 +308,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
     placed = cut(placed.withColumn("n_apart", F.sum(F.col("apart").cast("int")).over(bucket)).where("n_apart > 0")
                  .select("shingle", "set_id", "n", "root", "apart", "hub", "n_apart"))
     # Sets that share a bucket of a crowded hub meet there, so pairs are needed for the other buckets only.
-    crowded = placed.groupBy("hub").agg(F.max("n_apart").alias("most")).where(F.col("most") >= CROWD).select("hub")
+    crowded = placed.groupBy("hub").agg(F.max("n_apart").alias("most")).where(F.col("most") >= crowd).select("hub")
     groups = cut(placed.join(crowded, "hub").select("hub", "set_id", "root").distinct())
     links = links.union(cut(linked_in_blocks(groups, texts, members, percent)))
     placed = placed.join(crowded, "hub", "left_anti")

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 import tiktoken
 
-from scorecast.llm import (byte_bpe, language, line_dedup, mixing, repeated_bytes, sharding, shingle_join, syncmers,
-                           toxicity)
+from scorecast.llm import (byte_bpe, components, language, line_dedup, mixing, repeated_bytes, sharding, shingle_join,
+                           syncmers, toxicity)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -44,6 +44,24 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("crowd", [2, shingle_join.CROWD])
+def test_edited_copies_match_all_pairs(spark, crowd):
+    random = np.random.default_rng(1)
+    texts = []
+    for copies in (1, 3, 30, 60):  # made-up texts with up to six words changed
+        base = [f"w{i}" for i in random.integers(0, 5000, 120)]
+        for _ in range(copies):
+            edits = dict(zip(random.integers(0, 120, random.integers(0, 7)), random.integers(0, 99_999, 7)))
+            texts.append(" ".join(f"x{edits[i]}" if i in edits else w for i, w in enumerate(base)))
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(116)} for t in texts]
+    near = np.array([[100 * len(a & b) >= 75 * len(a | b) for b in sets] for a in sets])
+    a, b = np.nonzero(near)
+    expected = components.roots_of(len(texts), a, b).tolist()
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = shingle_join.near_duplicates(docs, crowd=crowd).collect()
+    assert [r["component_id"] for r in sorted(rows)] == expected
+
+
 def test_repeated_bytes_match_a_scan(documents):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(documents).items()):
