@@ -9,8 +9,9 @@ Pairs are looked for in buckets of vectors that agree in a band of code bits. Th
 number of vectors, so buckets stay small; the number of bands follows from ``recall``, the chance that a pair right at
 the threshold shares a bucket. Equal vectors are one vector with a weight. Buckets of more than ``BLOCK`` vectors are
 split into pairs of blocks that different tasks compare. Per bucket only link counts and one link to the root of each component leave a task, not pairs.
+Every vector length has rotations and buckets of its own, so only vectors of equal length are compared.
 
-Edge cases: a vector that is NULL, zero, of another length than the longest ones, or that holds a NULL or non-finite component links with
+Edge cases: a vector that is NULL, empty or zero, or that holds a NULL or non-finite component, links with
 nothing. Rows that repeat an id count as one more vector each.
 """
 
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,21 +91,26 @@ def _vectors(column: pa.Array, size: int) -> np.ndarray:
 
 def _bands(shared):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = shared.value
         for batch in batches:
-            if batch.num_rows:
-                vectors = _vectors(batch["vector"], codes.size)
+            sizes = pc.list_value_length(batch["vector"]).to_numpy()
+            for size in np.unique(sizes).tolist():
+                if not (codes := shared.value.get(size)):
+                    continue  # the only vector of its length
+                own = batch.filter(pa.array(sizes == size))
+                vectors = _vectors(own["vector"], size)
                 unit = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
                 bands = codes.band_values(codes.turned(unit))
-                node = np.repeat(batch["node"].to_numpy(), codes.bands)
-                yield pa.RecordBatch.from_pydict({"node": pa.array(node), "band": pa.array(np.tile(np.arange(codes.bands, dtype=np.int64), batch.num_rows)),
+                node = np.repeat(own["node"].to_numpy(), codes.bands)
+                yield pa.RecordBatch.from_pydict({"node": pa.array(node), "size": pa.array(np.full(len(node), size, np.int32)),
+                                                  "band": pa.array(np.tile(np.arange(codes.bands, dtype=np.int64), own.num_rows)),
                                                   "value": pa.array(bands.ravel().astype(np.int64))})
     return rows
 
 
 def _linked(shared):
     """Rows sorted by bucket come in; (a, b, n) goes out: n more links of a, or a and b in one component."""
-    def of_bucket(codes: Codes, rows: pa.Table) -> pa.RecordBatch | None:
+    def of_bucket(rows: pa.Table) -> pa.RecordBatch | None:
+        codes = shared.value[rows["size"][0].as_py()]
         node, weight, side = (rows[c].to_numpy() for c in ("node", "weight", "side"))
         vectors, band = _vectors(rows["vector"].combine_chunks(), codes.size), int(rows["band"][0].as_py())
         every = np.arange(len(node))
@@ -128,18 +135,18 @@ def _linked(shared):
                                            "n": pa.array(np.append(np.zeros(len(moved)), counts[counted]).astype(np.int64))})
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, waiting = shared.value, None
+        waiting = None
         for batch in batches:
             if not batch.num_rows:
                 continue
             held = pa.Table.from_batches([batch]) if waiting is None else pa.concat_tables([waiting, pa.Table.from_batches([batch])])
-            keys = np.stack([held[c].to_numpy() for c in ("band", "value", "low", "high")])
+            keys = np.stack([held[c].to_numpy() for c in ("size", "band", "value", "low", "high")])
             starts = np.flatnonzero(np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0)))
             for start, end in zip(starts[:-1], starts[1:]):
-                if end - start > 1 and (found := of_bucket(codes, held.slice(start, end - start))):
+                if end - start > 1 and (found := of_bucket(held.slice(start, end - start))):
                     yield found
             waiting = held.slice(starts[-1])
-        if waiting is not None and waiting.num_rows > 1 and (found := of_bucket(codes, waiting)):
+        if waiting is not None and waiting.num_rows > 1 and (found := of_bucket(waiting)):
             yield found
     return rows
 
@@ -148,17 +155,17 @@ def near_duplicates(vectors: DataFrame, key: str = "vec_id", vector: str = "embe
                     recall: float = RECALL) -> DataFrame:
     """(key, n_links, component_id, kept) of each row; the component is named by its smallest key."""
     spark = vectors.sparkSession
-    size = vectors.agg(F.max(F.size(vector))).first()[0] or 0
     values = F.col("vector")
-    sound = (F.size(values) == size) & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
+    sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists(values, lambda x: x != 0)
     rows = vectors.select(F.col(key).alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     rows = rows.withColumn("node", F.when(F.coalesce(sound, F.lit(False)), F.xxhash64("vector")))
     members = rows.select("id", "node")
     nodes = cut(rows.where("node is not null").groupBy("node").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("weight")))
-    shared = spark.sparkContext.broadcast(Codes(max(size, 1), nodes.count(), cosine, recall))
+    lengths = nodes.groupBy(F.size("vector").alias("size")).agg(F.count(F.lit(1)).alias("n")).where("n > 1").collect()
+    shared = spark.sparkContext.broadcast({r["size"]: Codes(r["size"], r["n"], cosine, recall) for r in lengths})
 
-    bands = nodes.select("node", "vector").mapInArrow(_bands(shared), "node long, band long, value long")
-    bucket = ["band", "value"]
+    bands = nodes.select("node", "vector").mapInArrow(_bands(shared), "node long, size int, band long, value long")
+    bucket = ["size", "band", "value"]
     sizes = bands.groupBy(*bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK))
     own = F.pmod(F.xxhash64("node", F.lit("block")), F.col("blocks"))
     spread = (bands.join(sizes, bucket).withColumn("own", own)

@@ -19,5 +19,19 @@ def test_links_match_all_pairs(spark):
     assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i, _ in odd)
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    random = np.random.default_rng(5)
+    rows = [(size * 100 + i, v.tolist()) for size in (1, 8, 16, 40) for i, v in enumerate(random.normal(size=(12, size)))]
+    copies = [(i + 50, [2 * x for x in v]) for i, v in rows if i % 100 < 6]
+    odd = [(9000, [1.0] * 50), (9001, [None] * 60), (9002, [])]
+    near = {i: [j for j, w in rows + copies if len(v) == len(w) and np.dot(v, w) >= 0.95 * np.linalg.norm(v) * np.linalg.norm(w)]
+            for i, v in rows + copies}
+    table = spark.createDataFrame(rows + copies + odd, "vec_id long, embedding array<double>")
+    out = {r["vec_id"]: r for r in vector_dedup.near_duplicates(table).collect()}
+    assert {i: out[i]["n_links"] for i in near} == {i: len(found) - 1 for i, found in near.items()}
+    assert all(out[i]["component_id"] == out[i - 50]["component_id"] for i, _ in copies)
+    assert all(out[i]["n_links"] == 0 and out[i]["kept"] for i, _ in odd)
+
+
 def test_empty_table(spark):
     assert vector_dedup.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
