@@ -6,7 +6,8 @@ turns both into the probability of each language at each word, so texts that swi
 get one label per stretch. A text's language is the one with the highest mean probability.
 
 Training texts carry one label each. To learn transitions, stretches of differently labelled
-texts are spliced into one sequence. The fit uses a bounded sample of labelled texts; labelling
+texts are spliced into one sequence. The fit uses a bounded sample of labelled texts, and of long ones a
+bounded stretch; labelling
 reads each text once and needs no shuffle. Texts of more than ``BLOCK_WORDS`` words are labelled in
 blocks of that many words.
 
@@ -23,13 +24,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from scorecast.llm.frames import remainder, table
 
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 400  # labelled texts that the fit uses, of each language
-FIT_CHARS = 20_000  # longer labelled texts are not used for the fit
+FIT_CHARS = 20_000  # of each of them, from its first letter on
 FIT_WORDS = 60_000
 BLOCK_WORDS = 128
 STEPS = 40
@@ -38,7 +39,7 @@ TEXT_BATCH = 4_000_000
 _WORDS = re.compile(r"[^\W\d_]+")
 
 LABELLED = StructType([
-    StructField("lang_pred", StringType()), StructField("score", DoubleType()),
+    StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("familiar", BooleanType()),
     StructField("spans", ArrayType(StructType([StructField("lang", StringType()), StructField("n_words", IntegerType())]))),
 ])
 
@@ -93,6 +94,11 @@ class LanguageModel:
             self.scores = np.concatenate([self.scores, sum_rows(self.weights, *flattened(ids)).astype(np.float32)])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
+    def familiar(self, text: str) -> bool:
+        """Whether any word shares a feature with the labelled texts; without labelled texts, whether there is any word."""
+        words = (found.group() for found in _WORDS.finditer(text.lower()))
+        return any(not self.languages or any(f in self.features for f in word_features(w, self.lexicon)) for w in words)
+
     def label(self, texts: list[str]) -> list[tuple[str, float, list[tuple[str, int]]]]:
         """(language, score, stretches of one language) of each text."""
         split = [_WORDS.findall(text.lower()) for text in texts]
@@ -202,23 +208,25 @@ def pair_marginals(scores: np.ndarray, chance: np.ndarray, transitions: np.ndarr
 
 def fit_on(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each value of ``lang``, chosen by a hash of their key."""
-    labelled = docs.where(F.col("lang").isNotNull() & F.length("text").between(1, FIT_CHARS))
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     keys = labelled.select("lang", "doc_id").withColumn("nth", nth).where(F.col("nth") <= per_language)
     # The broadcast side has per_language rows for each language.
-    rows = labelled.join(F.broadcast(keys.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", "text").collect()
+    stretch = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{FIT_CHARS - 1}}}", 0).alias("text")
+    rows = labelled.join(F.broadcast(keys.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", stretch).collect()
     return fit([(r["lang"], r["text"]) for r in sorted(rows)])
 
 
 def labeller(spark: SparkSession, model: LanguageModel):
-    """A column function from text to ``struct<lang_pred, score, spans>``."""
+    """A column function from text to ``struct<lang_pred, score, familiar, spans>``."""
     shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf(LABELLED)
     def label(text: pa.Array) -> pa.Array:
-        found, batch, size = [], [], 0
+        found, familiar, batch, size = [], [], [], 0
         for value in text:
             batch.append(value.as_py() or "")
+            familiar.append(shared.value.familiar(batch[-1]))
             size += len(batch[-1])
             if size >= TEXT_BATCH:
                 found += shared.value.label(batch)
@@ -227,8 +235,8 @@ def labeller(spark: SparkSession, model: LanguageModel):
         spans = pa.array([[{"lang": lang, "n_words": n} for lang, n in runs] for _, _, runs in found],
                          pa.list_(pa.struct([("lang", pa.string()), ("n_words", pa.int32())])))
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),
-                                           pa.array([x[1] for x in found], pa.float64()), spans],
-                                          names=["lang_pred", "score", "spans"])
+                                           pa.array([x[1] for x in found], pa.float64()), pa.array(familiar, pa.bool_()), spans],
+                                          names=["lang_pred", "score", "familiar", "spans"])
 
     return label
 

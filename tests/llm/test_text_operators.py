@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from scorecast.llm import (byte_bpe, components, language, line_dedup, mixing, repeated_bytes, sharding, shingle_join,
                            syncmers, toxicity)
 
@@ -126,6 +127,24 @@ def test_languages_and_switches():
     assert one == "aa" and score > 0.8 and spans == [("aa", 18), ("bb", 18)] and (unknown, none) == ("und", 0.0)
 
 
+MADE_UP = {"aa": "kalo meni suva toki ", "bb": "grusch pfleck dorn wicht ", "cc": "ohyx ehyx uhyx ihyx "}
+
+
+def test_long_labelled_texts_teach_their_language(spark):
+    rows = [(i, lang, "1 " * language.FIT_CHARS + words * 1500) for i, (lang, words) in enumerate(MADE_UP.items())]
+    model = language.fit_on(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert [found[0] for found in model.label(list(MADE_UP.values()))] == list(MADE_UP)
+
+
+@pytest.mark.parametrize("labelled", [True, False])
+def test_only_texts_of_no_known_language_are_dropped(spark, labelled):
+    texts = [(lang, words * 9) for lang, words in MADE_UP.items()]
+    texts += [(None, t) for t in ("".join(words * 9 for words in MADE_UP.values()), "привет", "12 | 7 !", "", None)]
+    docs = spark.createDataFrame([(i, lang if labelled else None, t) for i, (lang, t) in enumerate(texts)], "doc_id long, lang string, text string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == ([0, 1, 2, 3] if labelled else [0, 1, 2, 3, 4])
+
+
 def test_toxicity_tells_labelled_texts_apart():
     # The "toxic" word is made up for this test.
     texts = [f"plain sentence number {i} about weather" + " grumblefoo" * (i % 2) for i in range(400)]
