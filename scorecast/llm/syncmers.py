@@ -1,15 +1,15 @@
 """Document fingerprints from closed syncmers.
 
-A text is a row of units: its words, or its characters where it is short or has hardly any spaces. Of all
-runs of ``K`` units, those whose smallest inner run of ``S`` units (by hash) is the first or the last one are
-its anchors. That depends on the run alone, not on its surroundings, so an edit moves no anchor that it doesn't touch. The
+Of all runs of ``K`` characters of a text, those whose smallest inner run of ``S`` characters (by hash) is the
+first or the last one are its anchors. Characters serve at every length, so that texts of different length, and texts
+without spaces, stay comparable. That a run is an anchor depends on the run alone, not on its surroundings, so an edit moves no anchor that it doesn't touch. The
 fingerprint holds the ``SKETCH`` smallest anchor hashes; comparing two of them estimates the share
 of anchors that two texts have in common.
 
 All of it is built-in array functions over one row, so nothing is shuffled to fingerprint a text.
 
 Edge cases: a NULL text counts as empty, and an empty text has an empty fingerprint, which is like itself (1) and unlike any
-other (0). A text of fewer than ``K`` characters has one anchor, the whole text. Rows that repeat an id and text get the same
+other (0). A text without any anchor, such as one of fewer than ``K`` characters, gets the whole text as its anchor. Rows that repeat an id and text get the same
 result; rows that repeat an id with another text follow each other.
 """
 
@@ -20,11 +20,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorecast.llm.frames import WHITE_SPACE, cut, running_total, table
+from scorecast.llm.frames import cut, running_total, table
 
 K, S = 5, 2
 SKETCH = 64
-SHORT = 400  # characters
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -34,17 +33,15 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def anchors(text: Column) -> Column:
     """Hashes of the closed syncmers of a text, in the order of their positions."""
-    words = F.split(F.btrim(text, F.lit(" \t\n\x0b\f\r")), WHITE_SPACE + "+")
-    spaced = (F.length(text) >= SHORT) & (F.length(text) <= 20 * F.size(words))
-    units = F.when(spaced, words).otherwise(F.split(text, ""))
-    hashes = F.transform(units, lambda unit: F.xxhash64(unit))
+    hashes = F.transform(F.split(text, ""), lambda character: F.xxhash64(character))
     inner = let(hashes, lambda h: F.zip_with(h, F.slice(h, 2, F.size(h)), lambda a, b: F.xxhash64(a, b)))
-    # The last unit's inner run lacks its second unit, so the last K - 1 positions start no whole run.
+    # The last character's inner run lacks its second character, so the last K - 1 positions start no whole run.
     runs = let(inner, lambda h: let(F.greatest(F.size(h) - (K - 1), F.lit(0)), lambda n: F.arrays_zip(
         F.slice(h, 1, n), F.slice(h, 2, n), F.slice(h, 3, n), F.slice(h, 4, n))))
     edge = F.filter(runs, lambda r: F.least(r["0"], r["3"]) <= F.least(r["1"], r["2"]))
     found = F.transform(edge, lambda r: F.hash(r["0"], r["2"], r["3"]))
-    return F.when(text == "", F.array().cast("array<int>")).when(F.length(text) < K, F.array(F.hash(text))).otherwise(found)
+    whole = F.when(text == "", F.array().cast("array<int>")).otherwise(F.array(F.hash(text)))
+    return let(found, lambda some: F.when(F.size(some) > 0, some).otherwise(whole))
 
 
 def sketch(text: Column) -> Column:

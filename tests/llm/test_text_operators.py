@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from scorecast.llm import (byte_bpe, components, language, line_dedup, mixing, repeated_bytes, sharding, shingle_join,
@@ -108,6 +109,19 @@ def test_fingerprints_follow_edits(spark, documents):
     assert found[0] == found[1] and len(set(found[0]) & set(found[2])) > 32 and found[5] == []
 
 
+def test_near_copies_are_alike_at_every_length(spark):
+    words = " ".join(f"word{i * 7919 % 1009}" for i in range(400))
+    pairs = [(words[:n], words[:n - 20] + " end") for n in (60, 200, 401, 410, 1500)]
+    rows = spark.createDataFrame(pairs, "a string, b string").select(syncmers.likeness(syncmers.sketch(F.col("a")), syncmers.sketch(F.col("b"))))
+    assert all(r[0] > 0.4 for r in rows.collect())
+
+
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = spark.range(300).select(F.substring(F.sha2(F.col("id").cast("string"), 256), F.lit(1), (F.col("id") % 8 + 1).cast("int")).alias("text")).distinct()
+    found = [tuple(r[0]) for r in texts.select(syncmers.sketch(F.col("text"))).collect()]
+    assert all(found) and len([f for f in found if found.count(f) > 1]) < len(found) / 10
+
+
 def test_token_ids_match_the_library(spark, documents):
     ranks = byte_bpe.default_ranks()
     with open(ranks, "rb") as file:
