@@ -46,6 +46,14 @@ def test_near_duplicates_match_all_pairs(documents):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in rows} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    one, two = (" ".join(f"{letter}{i}" for i in range(90)) for letter in "ab")
+    rows = [(1, one), (1, one), (3, one), (2, two), (1, two + " more"), (4, "alone"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(tuple, kept)) == [(1, one), (1, two + " more"), (4, "alone")]
+
+
 @pytest.mark.parametrize("crowd", [
     pytest.param(2, marks=pytest.mark.xfail(run=False, reason="comparing in blocks did not finish within 70 s")), shingle_join.CROWD])
 def test_edited_copies_match_all_pairs(spark, crowd):
