@@ -23,6 +23,7 @@ from scorecast.functions import text as tx
 from scorecast.operators import lookups as lk
 from scorecast.operators.columns import indicator_columns
 
+LOOKUPS = ("author", "domain", "subreddit")
 _META_SCHEMA = "prior double, n_train long, vocab_size int"
 
 
@@ -63,17 +64,17 @@ class FeatureModel:
 
     # ---- fitting -------------------------------------------------------------------
     @classmethod
-    def fit(cls, train: DataFrame, path: str) -> "FeatureModel":
-        """Learn every lookup from ``train`` and write it under ``path`` (replacing it)."""
+    def fit(cls, train: DataFrame, path: str, lookups: tuple[str, ...] = LOOKUPS) -> "FeatureModel":
+        """Learn the ``lookups`` from ``train``, all of them by default, and write them under ``path`` (replacing it)."""
         spark = train.sparkSession
-        lk.key_stats(train, "author", preset.LABEL).write.mode("overwrite").parquet(f"{path}/author")
-        lk.key_stats(train, "domain", preset.LABEL).write.mode("overwrite").parquet(f"{path}/domain")
-        vocab = lk.category_index(train, "subreddit", "subreddit_index")
-        vocab.write.mode("overwrite").parquet(f"{path}/subreddit")
-        domain = spark.read.parquet(f"{path}/domain")
-        vocab_size = spark.read.parquet(f"{path}/subreddit").count()
-        # Prior and train rows follow from the domain table: NULL domains form a group.
-        meta = domain.agg(
+        for name in lookups:
+            table = lk.category_index(train, name, "subreddit_index") if name == "subreddit" else lk.key_stats(train, name, preset.LABEL)
+            table.write.mode("overwrite").parquet(f"{path}/{name}")
+        vocab_size = spark.read.parquet(f"{path}/subreddit").count() if "subreddit" in lookups else 0
+        # Prior and train rows follow from a table of means: NULL keys form a group.
+        keyed = [name for name in lookups if name != "subreddit"]
+        stats = spark.read.parquet(f"{path}/{keyed[0]}") if keyed else lk.key_stats(train.select(F.lit(0).alias("all"), preset.LABEL), "all", preset.LABEL)
+        meta = stats.agg(
             (F.sum("total").cast("double") / F.sum("n")).alias("prior"),
             F.sum("n").cast("long").alias("n_train"),
         ).withColumn("vocab_size", F.lit(vocab_size).cast("int"))
@@ -87,7 +88,7 @@ class FeatureModel:
 
     def copy_to(self, spark: SparkSession, path: str) -> "FeatureModel":
         """Write the lookups and metadata to ``path`` (replacing it), e.g. beside a regressor."""
-        for name in ("author", "domain", "subreddit"):
+        for name in LOOKUPS:
             self.table(spark, name).write.mode("overwrite").parquet(f"{path}/{name}")
         spark.read.schema(_META_SCHEMA).json(f"{self.path}/meta").write.mode("overwrite").json(f"{path}/meta")
         return FeatureModel.load(spark, path)
@@ -96,21 +97,25 @@ class FeatureModel:
         return spark.read.parquet(f"{self.path}/{name}")
 
     # ---- applying ------------------------------------------------------------------
-    def target_means(self, df: DataFrame, split: str) -> DataFrame:
-        """avg_author_score and domain_avg_score.
+    def author_mean(self, df: DataFrame, split: str) -> DataFrame:
+        """avg_author_score.
 
         Train rows use their own group's mean (the row included, NULL keys grouped); test
         rows use the train mean of their key, or the prior when NULL or unseen.
         """
-        spark = df.sparkSession
-        out = df
-        for key, name in (("author", "avg_author_score"), ("domain", "domain_avg_score")):
-            stats = self.table(spark, key)
-            if split == "train":
-                out = lk.window_mean(out, stats, key, name, self.n_train)
-            else:
-                out = lk.mean_or_prior(out, stats, key, name, self.prior, self.n_train)
-        return out
+        stats = self.table(df.sparkSession, "author")
+        if split == "train":
+            return lk.window_mean(df, stats, "author", "avg_author_score", self.n_train)
+        return lk.mean_or_prior(df, stats, "author", "avg_author_score", self.prior, self.n_train)
+
+    def domain_features(self, df: DataFrame, split: str) -> DataFrame:
+        """domain_avg_score, by the rule of ``author_mean``, with domaincount and commondomain."""
+        return lk.mean_and_frequency(df, self.table(df.sparkSession, "domain"), "domain", "domain_avg_score", "domaincount", "commondomain",
+                                     preset.COMMON_DOMAIN_MIN_ROWS, None if split == "train" else self.prior, self.n_train)
+
+    def target_means(self, df: DataFrame, split: str) -> DataFrame:
+        """avg_author_score and domain_avg_score."""
+        return self.domain_features(self.author_mean(df, split), split).drop("domaincount", "commondomain")
 
     def domain_frequency(self, df: DataFrame) -> DataFrame:
         """domaincount (train rows with the domain; 0 for NULL or unseen) and commondomain."""
@@ -127,15 +132,17 @@ class FeatureModel:
         return out.withColumn(preset.ONEHOT_BLOCK, lk.one_hot(F.col("subreddit_index"), self.vocab_size))
 
     def transform(self, df: DataFrame, split: str, translations: DataFrame, lexicon: DataFrame) -> DataFrame:
-        """The feature table of one month's cleaned rows."""
-        out = title_features(df, translations, lexicon, self.n_train)
-        out = row_features(out)
-        out = self.target_means(out, split)
-        out = self.subreddit_onehot(out)
-        out = self.domain_frequency(out)
-        return out.select(*FEATURE_COLUMNS)
+        """The feature table of one month's cleaned rows, with the keys it was made from.
+
+        Narrow lookups are joined first; long texts and token arrays come last, so no join has to move them.
+        """
+        out = self.subreddit_index(self.domain_features(self.author_mean(df, split), split))
+        out = title_features(out, translations, lexicon, self.n_train)
+        out = row_features(out).withColumn(preset.ONEHOT_BLOCK, lk.one_hot(F.col("subreddit_index"), self.vocab_size))
+        return out.select(*FEATURE_COLUMNS, *KEY_COLUMNS)
 
 
+KEY_COLUMNS = ["created_utc", "author", "domain", "subreddit", "subreddit_type", "subreddit_index"]
 FEATURE_COLUMNS = [
     "id", "split", "score", "num_comments", "brand_safe", "can_gild", "is_crosspostable", "no_follow",
     "over_18", "title_translated", "title_sentiment", "avg_author_score", "domain_avg_score",

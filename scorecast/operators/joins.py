@@ -2,7 +2,7 @@
 
 A lookup has one row per key. Three strategies, chosen by size and key frequency:
 
-* The lookup's row count is checked first; at or under ``broadcast_max_rows`` it is
+* The lookup's rows and the length of its texts are measured first; at or under ``broadcast_max_bytes`` it is
   broadcast and the large side is never shuffled.
 * Otherwise both sides are shuffled on the key. When the lookup carries the number of
   rows per key (``freq``), keys that hold at least ``hot_share`` of all rows are split:
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 64 << 20
 HOT_SHARE = 0.001
 SALT_BUCKETS = 64
 
@@ -27,9 +27,16 @@ def _key_condition(left_key: str, right_key: str, null_safe: bool) -> Column:
     return left.eqNullSafe(right) if null_safe else left == right
 
 
+def measured_bytes(lookup: DataFrame) -> int:
+    """About how much memory the rows of a lookup take: their texts, and 16 bytes for each column."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in lookup.dtypes if kind in ("string", "binary")]
+    rows, length = lookup.agg(F.count(F.lit(1)), F.sum(sum(texts, F.lit(0)))).first()
+    return rows * 16 * len(lookup.columns) + (length or 0)
+
+
 def lookup_join(df: DataFrame, lookup: DataFrame, key: str, *, null_safe: bool = False,
                 freq: str | None = None, total_rows: int | None = None,
-                broadcast_max_rows: int = BROADCAST_MAX_ROWS, hot_share: float = HOT_SHARE,
+                broadcast_max_bytes: int = BROADCAST_MAX_BYTES, hot_share: float = HOT_SHARE,
                 salt_buckets: int = SALT_BUCKETS, salt_cols: list[str] | None = None) -> DataFrame:
     """Left-join ``lookup`` (unique ``key``) onto ``df``: every row of ``df`` kept once.
 
@@ -42,8 +49,7 @@ def lookup_join(df: DataFrame, lookup: DataFrame, key: str, *, null_safe: bool =
     rkey = prefix + key
     value_cols = [c for c in lookup.columns if c != key]
     out_cols = [F.col(c) for c in df.columns] + [F.col(prefix + c).alias(c) for c in value_cols]
-    n_lookup = lookup.count()
-    if n_lookup <= broadcast_max_rows:
+    if measured_bytes(lookup) <= broadcast_max_bytes:
         joined = df.join(F.broadcast(right), _key_condition(key, rkey, null_safe), "left")
         return joined.select(*out_cols)
     if freq is None:

@@ -54,6 +54,20 @@ def frequency_and_flag(df: DataFrame, stats: DataFrame, key: str, count_col: str
     return joined.withColumn(count_col, count).withColumn(flag_col, F.when(count > min_rows, 1).otherwise(0))
 
 
+def mean_and_frequency(df: DataFrame, stats: DataFrame, key: str, mean_col: str, count_col: str, flag_col: str, min_rows: int,
+                       prior: float | None, total_rows: int) -> DataFrame:
+    """What ``frequency_and_flag`` adds, and the mean of the key's train rows, in one join.
+
+    Without a ``prior`` NULL keys have the mean of their own group. With one, they and unseen keys get the prior.
+    """
+    lookup = stats.select(key, F.col("n").alias(count_col), F.col("mean").alias(mean_col))
+    joined = lookup_join(df, lookup, key, null_safe=True, freq=count_col, total_rows=total_rows)
+    known = F.col(key).isNotNull()
+    mean = F.col(mean_col) if prior is None else F.coalesce(F.when(known, F.col(mean_col)), F.lit(prior))
+    count = F.coalesce(F.when(known, F.col(count_col)), F.lit(0)).cast("long")
+    return joined.withColumns({mean_col: mean, count_col: count, flag_col: F.when(count > min_rows, 1).otherwise(0)})
+
+
 def index_or_unseen(df: DataFrame, vocab: DataFrame, key: str, index: str, size: int, total_rows: int) -> DataFrame:
     """The train index of the key, or ``size`` (out of range) when NULL or unseen."""
     lookup = vocab.select(key, index, F.col("n").alias("__f"))

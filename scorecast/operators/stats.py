@@ -8,8 +8,10 @@ hot groups cost one row per task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,27 +98,49 @@ def _pearson(n: Column, sxx: Column, syy: Column, sxy: Column) -> Column:
     return F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
 
 
-def pairwise_correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """(col_a, col_b, n, r) per pair, over rows where both are non-NULL (pair by pair).
+_SUMS = ("n", "x", "y", "xx", "yy", "xy")
 
-    Each row yields one (pair, x, y) entry per pair with both values present, and one
-    grouped aggregate keeps numerically stable co-moments per pair. Partial aggregation
-    leaves one row per pair per task, so the shuffle is tiny however many rows there are.
-    r is NULL when n < 2 or either column is constant there. Booleans count as 1 and 0.
+
+def _pair_sums(cols: Sequence[str], shift: np.ndarray):
+    """One row for each pair of columns with the sums of a task over rows where both are present."""
+    first, second = np.triu_indices(len(cols))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {name: np.zeros((len(cols), len(cols))) for name in _SUMS}
+        for batch in batches:
+            values = np.column_stack([batch[c].to_numpy(zero_copy_only=False) for c in cols]) - shift
+            there = np.column_stack([batch[c].is_valid().to_numpy(zero_copy_only=False) for c in cols]).astype(float)
+            values = np.where(there > 0, values, 0.0)
+            squares = values * values
+            for name, left, right in (("n", there, there), ("x", values, there), ("y", there, values), ("xx", squares, there),
+                                      ("yy", there, squares), ("xy", values, values)):
+                sums[name] += left.T @ right
+        yield pa.RecordBatch.from_pydict({"a": pa.array(first, pa.int32()), "b": pa.array(second, pa.int32())}
+                                         | {name: pa.array(total[first, second]) for name, total in sums.items()})
+    return rows
+
+
+def pairwise_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(col_a, col_b, n, r) for each two of ``cols``, and each with itself, over rows where both are non-NULL (pair by pair).
+
+    Each task multiplies its rows' values and their presence into one matrix of sums for all pairs, so no row is copied and a task sends
+    one row for each pair. Values are taken relative to about their mean, a whole number, which keeps sums of whole numbers exact and
+    others precise. r is NULL when n < 2 or either column is constant there. Booleans count as 1 and 0.
     """
     spark = df.sparkSession
-    entries = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("pair"), _num(a).alias("x"), _num(b).alias("y"))
-        for i, (a, b) in enumerate(pairs)
-    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    moments = entries.groupBy("pair").agg(
-        F.count(F.lit(1)).alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"))
-    names = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "pair int, col_a string, col_b string")
-    out = names.join(F.broadcast(moments), "pair", "left")
-    n = F.coalesce(F.col("n"), F.lit(0)).cast("long")
-    return out.select("pair", "col_a", "col_b", n.alias("n"),
-                      _pearson(n, F.col("sxx"), F.col("syy"), F.col("sxy")).alias("r")).drop("pair")
+    numbers = df.select(*[_num(c).alias(f"c{i}") for i, c in enumerate(cols)])
+    means = numbers.agg(*[F.avg(c) for c in numbers.columns]).first()
+    shift = np.round([m or 0.0 for m in means])
+    sums = numbers.mapInArrow(_pair_sums(numbers.columns, shift), "a int, b int, " + ", ".join(f"{name} double" for name in _SUMS))
+    total = sums.groupBy("a", "b").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    names = spark.createDataFrame([(i, a, j, b) for i, a in enumerate(cols) for j, b in enumerate(cols[i:], i)],
+                                  "a int, col_a string, b int, col_b string")
+    # About the mean, a constant column's squares are rounding errors of its squares.
+    about = lambda square, one, other: F.col(square) - F.col(one) * F.col(other) / F.nullif(F.col("n"), F.lit(0.0))
+    varied = lambda square, one: F.when(about(square, one, one) > 1e-13 * F.col(square), about(square, one, one)).otherwise(0.0)
+    out = names.join(F.broadcast(total), ["a", "b"], "left")
+    return out.select("col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+                      _pearson(F.col("n"), varied("xx", "x"), varied("yy", "y"), about("xy", "x", "y")).alias("r"))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -128,8 +152,7 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     for c in cols:
         keep = keep & F.col(c).isNotNull()
     complete = df.where(keep)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    upper = pairwise_correlations(complete, pairs)
+    upper = pairwise_correlations(complete, cols)
     forward = F.struct(F.col("col_a"), F.col("col_b"), F.col("r"))
     mirrored = F.struct(F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), F.col("r"))
     both = F.when(F.col("col_a") == F.col("col_b"), F.array(forward)).otherwise(F.array(forward, mirrored))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorecast import preset
-from scorecast.models.features import FeatureModel
+from scorecast.models.features import FEATURE_COLUMNS, LOOKUPS, FeatureModel
 from scorecast.operators import lookups as lk
 from scorecast.operators.joins import lookup_join
 from scorecast.plans import cleaning, common
@@ -14,55 +14,55 @@ from scorecast.session import run_path
 from scorecast.sources import sinks
 
 
-def fit_lookups(spark: SparkSession, data_dir: str) -> FeatureModel:
-    """Lookups learned from the raw train month, saved under the checkpoint folder."""
-    return FeatureModel.fit(common.train(spark, data_dir), run_path(spark, "lookups"))
+def fit_lookups(spark: SparkSession, data_dir: str, *lookups: str) -> FeatureModel:
+    """The named lookups, or all, learned from the raw train month and saved under the checkpoint folder."""
+    return FeatureModel.fit(common.train(spark, data_dir), run_path(spark, "lookups"), lookups or LOOKUPS)
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "subreddit")
     return model.table(spark, "subreddit").select("subreddit", F.col("n").cast("long"), "subreddit_index")
 
 
 def one_hot_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "subreddit")
     return model.subreddit_onehot(common.train(spark, data_dir)).select("id", "subreddit", preset.ONEHOT_BLOCK)
 
 
 def one_hot_aligned(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "subreddit")
     return model.subreddit_onehot(common.test(spark, data_dir)).select("id", "subreddit", preset.ONEHOT_BLOCK)
 
 
 def subreddit_index_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "subreddit")
     return model.subreddit_index(common.test(spark, data_dir)).select("id", "subreddit", "subreddit_index")
 
 
 def window_target_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "author", "domain")
     out = model.target_means(common.train(spark, data_dir), "train")
     return out.select("id", "author", "domain", "avg_author_score", "domain_avg_score")
 
 
 def target_mean_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "author", "domain")
     out = model.target_means(common.test(spark, data_dir), "test")
     return out.select("id", "author", "domain", "avg_author_score", "domain_avg_score")
 
 
 def domain_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "domain")
     return model.domain_frequency(common.train(spark, data_dir)).select("id", "domain", "domaincount")
 
 
 def common_domain_flag(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "domain")
     return model.domain_frequency(common.train(spark, data_dir)).select("id", "domain", "commondomain")
 
 
 def common_domain_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    model = fit_lookups(spark, data_dir)
+    model = fit_lookups(spark, data_dir, "domain")
     return model.domain_frequency(common.test(spark, data_dir)).select("id", "domain", "commondomain")
 
 
@@ -80,8 +80,7 @@ def target_prior(spark: SparkSession, data_dir: str) -> DataFrame:
 def test_lookup_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows with train author and domain means, common-domain flag and subreddit index."""
     model = fit_lookups(spark, data_dir)
-    out = model.target_means(common.test(spark, data_dir), "test")
-    out = model.domain_frequency(out)
+    out = model.domain_features(model.author_mean(common.test(spark, data_dir), "test"), "test")
     out = model.subreddit_index(out)
     return out.select("id", "author", "domain", "subreddit", "avg_author_score", "domain_avg_score",
                       "commondomain", "subreddit_index")
@@ -125,14 +124,28 @@ def feature_tables(spark: SparkSession, data_dir: str) -> tuple[FeatureModel, Da
     parts = [model.transform(clean.where(F.col("split") == s), s, translations, lexicon) for s in ("train", "test")]
     path = run_path(spark, "build_features")
     sinks.write_table(parts[0].unionByName(parts[1]), path, partition_by=["split"])
-    from scorecast.models.features import FEATURE_COLUMNS
-
-    return model, spark.read.parquet(path).select(*FEATURE_COLUMNS)
+    return model, spark.read.schema(parts[0].schema).parquet(path)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The train and test feature tables, every lookup learned on train."""
-    return feature_tables(spark, data_dir)[1]
+    return feature_tables(spark, data_dir)[1].select(*FEATURE_COLUMNS)
+
+
+def feature_model_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lookups of a fitted feature model, as read back from where it was saved; NULL keys are no part of a lookup."""
+    model = FeatureModel.load(spark, fit_lookups(spark, data_dir).path)
+    common_flag = F.when(F.col("n") > preset.COMMON_DOMAIN_MIN_ROWS, 1).otherwise(0)
+    tables = []
+    for name in LOOKUPS:
+        saved = model.table(spark, name).where(F.col(name).isNotNull())
+        only = lambda wanted, value, kind: (value if name in wanted else F.lit(None)).cast(kind)
+        tables.append(saved.select(
+            F.lit(name).alias("lookup"), F.col(name).alias("key_value"), F.col("n").alias("n_train"),
+            only(("author", "domain"), F.col("mean") if "mean" in saved.columns else None, "double").alias("mean_score"),
+            only(("domain",), common_flag, "int").alias("commondomain"),
+            only(("subreddit",), F.col("subreddit_index") if name == "subreddit" else None, "int").alias("subreddit_index"), F.lit(saved.count()).cast("long").alias("lookup_rows")))
+    return tables[0].union(tables[1]).union(tables[2])
 
 
 def entity_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,6 +224,15 @@ SELECT t.id, t.subreddit,
             ELSE list_transform(range(s.size), lambda x: CASE WHEN x = v.subreddit_index THEN 1 ELSE 0 END) END
        AS subreddit_onehot
 FROM ({{rows}}) t CROSS JOIN s LEFT JOIN v ON t.subreddit = v.subreddit"""
+FEATURE_MODEL_LOOKUPS_SQL = f"""
+WITH t AS ({_TRAIN}), k AS (
+SELECT 'author' AS lookup, author AS key_value, count(*) AS n_train, avg(score) AS mean_score, NULL AS commondomain, NULL AS subreddit_index
+FROM t WHERE author IS NOT NULL GROUP BY author
+UNION ALL SELECT 'domain', domain, count(*), avg(score), CASE WHEN count(*) > 20 THEN 1 ELSE 0 END, NULL
+FROM t WHERE domain IS NOT NULL GROUP BY domain
+UNION ALL SELECT 'subreddit', subreddit, n, NULL, NULL, subreddit_index FROM ({CATEGORY_INDEX_SQL}))
+SELECT *, count(*) OVER (PARTITION BY lookup) AS lookup_rows FROM k"""
+
 ONE_HOT_SUBREDDIT_SQL = _ONEHOT.replace("{rows}", _TRAIN)
 ONE_HOT_ALIGNED_SQL = _ONEHOT.replace("{rows}", _TEST)
 

@@ -46,8 +46,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train = build_features(spark, data_dir).where(F.col("split") == "train")
     cols = preset.FEATURE_CORRELATION_COLUMNS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    return st.pairwise_correlations(train, pairs)
+    return st.pairwise_correlations(train, cols).where(F.col("col_a") != F.col("col_b"))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

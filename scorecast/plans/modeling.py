@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast import preset
@@ -13,7 +13,10 @@ from scorecast.models import regression as rg
 from scorecast.models import tuning as tn
 from scorecast.models import vectors as vec
 from scorecast.models.features import FeatureModel
+from scorecast.operators import encoders
+from scorecast.operators.stats import unpivot_keys
 from scorecast.plans import cleaning, common, encoding
+from scorecast.plans.exploration import box_keys
 from scorecast.session import path_tag, run_path, work_path
 
 
@@ -35,25 +38,25 @@ class Projected:
         return self.rows.where(F.col("split") == "test")
 
 
-def model_input_table(spark: SparkSession, data_dir: str) -> tuple[FeatureModel, DataFrame]:
-    """Feature tables joined with entity counts, as one double column per model input."""
+def feature_table(spark: SparkSession, data_dir: str) -> tuple[FeatureModel, DataFrame]:
+    """Both months' feature tables, with the keys they were made from and the entity counts."""
     model, features = encoding.feature_tables(spark, data_dir)
-    with_ner = encoding.with_entity_counts(features, encoding.entity_lookup(spark, data_dir))
-    inputs = vec.model_inputs(with_ner, model.vocab_size).checkpoint(eager=True)
-    return model, inputs
+    return model, encoding.with_entity_counts(features, encoding.entity_lookup(spark, data_dir))
 
 
-def projected(spark: SparkSession, data_dir: str) -> Projected:
-    """Principal components fitted on train inputs only, applied to both months."""
-    model, inputs = model_input_table(spark, data_dir)
+def projected(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> Projected:
+    """Principal components fitted on train inputs only, applied to both months; ``keep`` names further columns to carry along."""
+    model, features = feature_table(spark, data_dir)
+    keep = ("id", "split", "score", *keep)
+    inputs = vec.model_inputs(features, keep).checkpoint(eager=True)
     projection = vec.projection_pipeline(model.vocab_size).fit(inputs.where(F.col("split") == "train"))
-    rows = vec.project(projection, inputs).withColumn(tn.FOLD, tn.fold_of()).checkpoint(eager=True)
+    rows = vec.project(projection, inputs, keep).withColumn(tn.FOLD, tn.fold_of()).checkpoint(eager=True)
     return Projected(model, projection, inputs, rows)
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    model, inputs = model_input_table(spark, data_dir)
-    return inputs.select("id", "split", vec.assemble(inputs, model.vocab_size))
+    model, features = feature_table(spark, data_dir)
+    return vec.model_inputs(features).select("id", "split", vec.assemble(model.vocab_size))
 
 
 def pca_project(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,35 +102,37 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FAMILIES = {
-    "linear": (rg.linear, preset.LINEAR_GRID),
-    "tree": (rg.tree, preset.TREE_GRID),
-    "forest": (rg.forest, preset.FOREST_GRID),
+    "linear": (rg.linear, tn.search_linear),
+    "tree": (rg.tree, tn.search_tree),
+    "forest": (rg.forest, tn.search_forest),
 }
 
 
-def tune(p: Projected, family: str):
-    make, grid = FAMILIES[family]
-    return tn.cross_validate(make(), grid, p.train)
+def tune(p: Projected, family: str) -> tn.Search:
+    return FAMILIES[family][1](p.train)
 
 
-def _tuning_table(spark: SparkSession, data_dir: str, family: str, types: list[str]) -> DataFrame:
-    p = projected(spark, data_dir)
-    _, grid = FAMILIES[family]
-    rows = tn.grid_rows(tune(p, family), grid)
-    schema = ", ".join(f"{name} {t}" for (name, _, _), t in zip(grid, types)) + ", mean_r2 double"
-    return spark.createDataFrame(rows, schema)
+def refitted(p: Projected, family: str, search: tn.Search):
+    """The family's best grid point, fitted on all train rows."""
+    return FAMILIES[family][0](**search.best()[0]).fit(p.train)
+
+
+def _tuning_table(spark: SparkSession, data_dir: str, family: str, kind: str) -> DataFrame:
+    search = tune(projected(spark, data_dir), family)
+    schema = ", ".join(f"{name} {kind}" for name, _, _ in search.grid) + ", mean_r2 double"
+    return spark.createDataFrame(search.rows(), schema)
 
 
 def tune_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tuning_table(spark, data_dir, "linear", ["double", "double"])
+    return _tuning_table(spark, data_dir, "linear", "double")
 
 
 def tune_tree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tuning_table(spark, data_dir, "tree", ["int", "int"])
+    return _tuning_table(spark, data_dir, "tree", "int")
 
 
 def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _tuning_table(spark, data_dir, "forest", ["int", "int"])
+    return _tuning_table(spark, data_dir, "forest", "int")
 
 
 def _test_metrics(model, test: DataFrame):
@@ -138,10 +143,10 @@ def best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per family: the best grid point, its mean cross-validated R² and its refitted test R²."""
     p = projected(spark, data_dir)
     rows = []
-    for family in ("linear", "tree", "forest"):
-        cv = tune(p, family)
-        params, mean_r2 = tn.best_point(cv, FAMILIES[family][1])
-        rows.append((family, params, mean_r2, _test_metrics(cv.bestModel, p.test)["r2"]))
+    for family in FAMILIES:
+        search = tune(p, family)
+        _, params, mean_r2 = search.best()
+        rows.append((family, params, mean_r2, _test_metrics(refitted(p, family, search), p.test)["r2"]))
     return spark.createDataFrame(rows, "model string, params string, mean_r2 double, test_r2 double")
 
 
@@ -150,16 +155,77 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     p = projected(spark, data_dir)
     tag = path_tag(data_dir)
     rows = []
-    for family in ("linear", "tree", "forest"):
-        make, _ = FAMILIES[family]
+    for family, (make, _) in FAMILIES.items():
         base = _test_metrics(make().fit(p.train), p.test)
-        cv = tune(p, family)
-        cv.bestModel.write().overwrite().save(work_path(spark, "models", tag, family))
-        tuned = _test_metrics(cv.bestModel, p.test)
+        best = refitted(p, family, tune(p, family))
+        best.write().overwrite().save(work_path(spark, "models", tag, family))
+        tuned = _test_metrics(best, p.test)
         rows += [(family, "baseline", base["rmse"], base["r2"]), (family, "tuned", tuned["rmse"], tuned["r2"])]
     return spark.createDataFrame(rows, "model string, stage string, rmse double, r2 double")
 
 
+ERROR_KEYS = ("created_utc", "author", "domain", "subreddit", "subreddit_type")
+
+
+def errors_by_group(predictions: DataFrame, keys: dict[str, Column], models: list[str], label: str = preset.LABEL) -> DataFrame:
+    """(model, dimension, group_value, n, mean_score, mean_prediction, rmse) for each of the ``models``, whose predictions are columns."""
+    long = unpivot_keys(predictions, keys, label, extra=models)
+    error = lambda name: F.col(name) - F.col(label)
+    sums = long.groupBy("dimension", "group_value").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(label).alias("mean_score"),
+        *[F.struct(F.lit(name).alias("model"), F.avg(name).alias("mean_prediction"), F.sqrt(F.avg(error(name) * error(name))).alias("rmse")).alias(name)
+          for name in models])
+    each = sums.withColumn("of_model", F.explode(F.array(*models)))
+    return each.select("of_model.model", "dimension", "group_value", "n", "mean_score", "of_model.mean_prediction", "of_model.rmse")
+
+
+def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each baseline regressor goes wrong: its test error by author, domain, community, kind of community, weekday and hour."""
+    p = projected(spark, data_dir, ERROR_KEYS)
+    predictions = p.test
+    for family, (make, _) in FAMILIES.items():
+        predictions = make(predictionCol=family).fit(p.train).transform(predictions)
+    return errors_by_group(predictions, box_keys(preset.BOX_DIMENSIONS), list(FAMILIES))
+
+
+def with_further_features(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """``features`` with title_tf_idf and title_vector, learned on the train month as vectors."""
+    tokens, train = "title_stopwords_removed", F.col("split") == "train"
+    counted = encoders.hashed_tf(features, tokens, "title_tf", preset.HASHED_TF_BUCKETS).checkpoint(eager=True)
+    weighted = encoders.apply_idf(counted, encoders.fit_idf(counted.where(train), "title_tf"), "title_tf", "title_tf_idf")
+    words = encoders.fit_word_vectors(counted.where(train), tokens, preset.WORD2VEC_SIZE, seed=preset.SEED)
+    out = words.transform(weighted, tokens, "title_vector")
+    return out.withColumns({"title_tf_idf": vec.as_vector("title_tf_idf", preset.HASHED_TF_BUCKETS),
+                            "title_vector": vec.as_vector("title_vector", preset.WORD2VEC_SIZE)})
+
+
+TARGET_MEANS = {"avg_author_score": 1, "domain_avg_score": 1, "commondomain": 1}
+FURTHER_FEATURES = {
+    "base": {},
+    "tf_idf": {"title_tf_idf": preset.HASHED_TF_BUCKETS},
+    "word2vec": {"title_vector": preset.WORD2VEC_SIZE},
+    "target_means": TARGET_MEANS,
+    "all": {"title_tf_idf": preset.HASHED_TF_BUCKETS, "title_vector": preset.WORD2VEC_SIZE, **TARGET_MEANS},
+}
+
+
+def feature_set_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test results of the linear model with and without further features, to decide which belong in it."""
+    model, features = feature_table(spark, data_dir)
+    numbers = {name: F.coalesce(F.col(name).cast("double"), F.lit(0.0)) for name in TARGET_MEANS}
+    wide = with_further_features(spark, features).withColumns(numbers)
+    inputs = vec.model_inputs(wide, ("id", "split", "score", *FURTHER_FEATURES["all"])).checkpoint(eager=True)
+    train, test = (inputs.where(F.col("split") == split) for split in ("train", "test"))
+    rows = []
+    for name, more in FURTHER_FEATURES.items():
+        width = sum(more.values())
+        pipeline = vec.projection_pipeline(model.vocab_size, more=tuple(more), n_more=width).fit(train)
+        fitted = rg.linear().fit(vec.project(pipeline, train))
+        found = _test_metrics(fitted, vec.project(pipeline, test))
+        rows.append((name, len(preset.MODEL_INPUTS) - 1 + model.vocab_size + width, found["rmse"], found["r2"]))
+    return spark.createDataFrame(rows, "feature_set string, n_features int, rmse double, r2 double")
+
+
 def save_scoring_model(p: Projected, regressor, path: str) -> PipelineModel:
     """Projection and fitted regressor as one pipeline, saved beside the feature model."""
     fitted = regressor.fit(p.train)
@@ -180,7 +246,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     table = features.transform(clean, "test", common.side_table(spark, data_dir, "translations"),
                                common.side_table(spark, data_dir, "lexicon"))
     entities = encoding.entity_lookup(spark, data_dir)
-    inputs = vec.model_inputs(encoding.with_entity_counts(table, entities), features.vocab_size)
+    inputs = vec.model_inputs(encoding.with_entity_counts(table, entities))
     # Rows of one id pair up in the order of their predictions.
     nth = F.row_number().over(Window.partitionBy("id").orderBy("prediction"))
     a = in_memory.transform(p.inputs.where(F.col("split") == "test")).select("id", "prediction", nth.alias("__nth"))

@@ -119,9 +119,8 @@ def word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     from scorecast.operators import encoders
 
     tokens = _stopword_free_tokens(spark, data_dir).where(F.col("split").isNotNull()).checkpoint(eager=True)
-    model = encoders.fit_word2vec(tokens.where(F.col("split") == "train"), "tokens", preset.WORD2VEC_SIZE,
-                                  seed=preset.SEED)
-    return encoders.apply_word2vec(tokens, model, "tokens", "title_vector").select("id", "split", "title_vector")
+    words = encoders.fit_word_vectors(tokens.where(F.col("split") == "train"), "tokens", preset.WORD2VEC_SIZE, seed=preset.SEED)
+    return words.transform(tokens, "tokens", "title_vector").select("id", "split", "title_vector")
 
 
 # Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.

@@ -37,6 +37,28 @@ def table_glob(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
 
 
+def state_folder(spark: SparkSession, base: str, path: str) -> str:
+    """Where a stream over the files of ``path`` keeps its progress and results.
+
+    A stream knows a file by its name and never reads it again. So size and time of all files are noted, and if one that was read
+    before has changed since or is gone, the stream starts over in a new folder.
+    """
+    about = F.col("_metadata")
+    files = spark.read.schema(src.SUBMISSIONS_DDL).parquet(path).select(
+        about["file_path"].alias("file"), about["file_size"].alias("size"), about["file_modification_time"].alias("changed")).distinct()
+    try:
+        seen = spark.read.parquet(f"{base}/files").checkpoint(eager=True)
+    except AnalysisException:
+        files.withColumn("start", F.lit(0)).write.parquet(f"{base}/files")
+        return f"{base}/start=0"
+    start = seen.agg(F.max("start")).first()[0]
+    seen = seen.where(F.col("start") == start).drop("start")
+    if not seen.exceptAll(files).isEmpty():
+        start, seen = start + 1, seen.limit(0)
+    files.exceptAll(seen).withColumn("start", F.lit(start)).write.mode("append").parquet(f"{base}/files")
+    return f"{base}/start={start}"
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Note that a model is saved whole, so a restarted stream goes on with it instead of fitting anew."""
     spark.range(1).write.mode("overwrite").parquet(f"{path}/complete")
@@ -69,7 +91,7 @@ def hourly_mean_score(stream: DataFrame, result_path: str, checkpoint: str) -> N
 
 
 def stream_hourly_mean_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = work_path(spark, "stream_hourly_mean_score", path_tag(data_dir))
+    base = state_folder(spark, work_path(spark, "stream_hourly_mean_score", path_tag(data_dir)), table_glob(data_dir, "submissions"))
     hourly_mean_score(arriving_files(spark, table_glob(data_dir, "submissions")), f"{base}/result",
                       f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/result").select("hour", "n", "mean_score")
@@ -103,7 +125,7 @@ def encode_test_rows(model: FeatureModel):
 
 def stream_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving test-month rows encoded with lookups learned once from the train month."""
-    base = work_path(spark, "stream_test_features", path_tag(data_dir))
+    base = state_folder(spark, work_path(spark, "stream_test_features", path_tag(data_dir)), table_glob(data_dir, "submissions"))
     if not is_complete(spark, f"{base}/lookups"):
         encoding.fit_lookups(spark, data_dir).copy_to(spark, f"{base}/lookups")
         mark_complete(spark, f"{base}/lookups")
@@ -124,7 +146,7 @@ def score_test_rows(spark: SparkSession, data_dir: str, model_path: str):
     def transform(batch: DataFrame) -> DataFrame:
         clean = cleaning.cleaned(batch).where(F.col("split") == "test")
         table = features.transform(clean, "test", translations, lexicon)
-        inputs = vec.model_inputs(encoding.with_entity_counts(table, entities), features.vocab_size)
+        inputs = vec.model_inputs(encoding.with_entity_counts(table, entities))
         return pipeline.transform(inputs).select("id", "prediction")
     return transform
 
@@ -132,15 +154,14 @@ def score_test_rows(spark: SparkSession, data_dir: str, model_path: str):
 def save_tuned_linear(spark: SparkSession, data_dir: str, path: str) -> None:
     """Fit the feature model and the tuned linear model on train, and save both under ``path``."""
     p = modeling.projected(spark, data_dir)
-    best = modeling.tune(p, "linear").bestModel
-    stage = best.copy()
-    PipelineModel(stages=[*p.projection.stages, stage]).write().overwrite().save(f"{path}/pipeline")
+    best = modeling.refitted(p, "linear", modeling.tune(p, "linear"))
+    PipelineModel(stages=[*p.projection.stages, best]).write().overwrite().save(f"{path}/pipeline")
     p.feature_model.copy_to(spark, f"{path}/features")
 
 
 def stream_score_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arriving test-month rows scored by the saved tuned linear model."""
-    base = work_path(spark, "stream_score_posts", path_tag(data_dir))
+    base = state_folder(spark, work_path(spark, "stream_score_posts", path_tag(data_dir)), table_glob(data_dir, "submissions"))
     if not is_complete(spark, f"{base}/model"):
         save_tuned_linear(spark, data_dir, f"{base}/model")
         mark_complete(spark, f"{base}/model")

@@ -85,7 +85,7 @@ def test_salted_join_matches_broadcast_join(spark):
     lookup = spark.createDataFrame([("hot", 300, 1.5), ("cold", 50, 2.5), (None, 50, 3.5)],
                                    "k string, n long, v double").checkpoint()
     plain = lookup_join(left, lookup, "k", null_safe=True, freq="n", total_rows=400)
-    salted = lookup_join(left, lookup, "k", null_safe=True, freq="n", total_rows=400, broadcast_max_rows=0,
+    salted = lookup_join(left, lookup, "k", null_safe=True, freq="n", total_rows=400, broadcast_max_bytes=0,
                          hot_share=0.1, salt_buckets=8)
     assert salted.count() == left.count()
     assert sorted(map(tuple, plain.select("i", "v").collect())) == sorted(map(tuple, salted.select("i", "v").collect()))
@@ -127,6 +127,6 @@ def test_regression_metrics_can_be_negative(spark):
 
 def test_correlations_null_for_constant_columns(spark):
     df = spark.createDataFrame([(1.0, 1.0, None), (2.0, 1.0, 5.0), (3.0, 1.0, 6.0)], "a double, b double, c double")
-    got = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in st.pairwise_correlations(df, [("a", "b"), ("a", "c")]).collect()}
+    got = {(r["col_a"], r["col_b"]): (r["n"], r["r"]) for r in st.pairwise_correlations(df, ["a", "b", "c"]).collect()}
     assert got[("a", "b")] == (3, None)
     assert got[("a", "c")][0] == 2 and got[("a", "c")][1] == pytest.approx(1.0)

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from scorecast.plans import cleaning, encoding, exploration, profiling, scalars
+from scorecast.plans import cleaning, encoding, exploration, ingest, monitoring, profiling, scalars
 
 CASES = [
     (exploration.subreddit_counts, exploration.SUBREDDIT_COUNTS_SQL),
@@ -33,6 +33,9 @@ CASES = [
     (encoding.one_hot_subreddit, encoding.ONE_HOT_SUBREDDIT_SQL),
     (encoding.one_hot_aligned, encoding.ONE_HOT_ALIGNED_SQL),
     (encoding.unseen_key_counts, encoding.UNSEEN_KEY_COUNTS_SQL),
+    (encoding.feature_model_lookups, encoding.FEATURE_MODEL_LOOKUPS_SQL),
+    (ingest.ingest_json_dumps, ingest.INGEST_JSON_DUMPS_SQL),
+    (monitoring.enrichment_backlog, monitoring.ENRICHMENT_BACKLOG_SQL),
     (cleaning.split_train_test, cleaning.SPLIT_TRAIN_TEST_SQL),
     (cleaning.label_projection, cleaning.LABEL_PROJECTION_SQL),
     (cleaning.null_whitelist_rows, cleaning.NULL_WHITELIST_ROWS_SQL),
@@ -86,7 +89,7 @@ def tables(request, data_root):
     folder = os.path.join(data_root, request.param)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("submissions", "translations", "entity_counts", "lexicon"):
+    for t in ("submissions", "translations", "entity_counts", "lexicon", "dump_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return folder, con
 
