@@ -32,11 +32,11 @@ UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 400  # labelled texts that the fit uses, of each language
 FIT_CHARS = 20_000  # of each of them, from its first letter on
 FIT_WORDS = 60_000
-BLOCK_WORDS = 128
 STEPS = 40
 KEPT_WORDS = 400_000
 TEXT_BATCH = 4_000_000
-_WORDS = re.compile(r"[^\W\d_]+")
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
+_WORDS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")  # letters only
 
 LABELLED = StructType([
     StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("familiar", BooleanType()),
@@ -71,6 +71,34 @@ def marginals(scores: np.ndarray, real: np.ndarray, transitions: np.ndarray) ->
     return both / both.sum(axis=2, keepdims=True)
 
 
+def chain_marginals(scores: np.ndarray, counts: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Forward-backward over whole texts of any length: (word, label) probabilities for texts of ``counts`` words that follow each other.
+
+    All texts take a step at once; those that have ended drop out, which needs no padding.
+    """
+    emit = np.exp(scores - scores.max(axis=1, keepdims=True))
+    move = np.exp(transitions - transitions.max())
+    longest_first = np.argsort(-counts, kind="stable")
+    begins = (np.cumsum(counts) - counts)[longest_first]
+    running = len(counts) - np.searchsorted(np.sort(counts), np.arange(counts.max(initial=0)), "right")  # texts with more than t words
+    both, step = np.empty_like(emit), None
+    for t, n in enumerate(running):
+        at = begins[:n] + t
+        step = emit[at] if step is None else (step[:n] @ move) * emit[at]
+        step /= step.sum(axis=1, keepdims=True)
+        both[at] = step
+    after = np.ones((0, emit.shape[1]), emit.dtype)  # what follows, as seen from each running text's next word
+    for t in range(len(running) - 1, -1, -1):
+        at = begins[:running[t]] + t
+        behind = np.ones((len(at), emit.shape[1]), emit.dtype)
+        if len(after):
+            behind[:len(after)] = after @ move.T
+            behind[:len(after)] /= behind[:len(after)].sum(axis=1, keepdims=True)
+        both[at] *= behind
+        after = emit[at] * behind
+    return both / both.sum(axis=1, keepdims=True)
+
+
 @dataclass
 class LanguageModel:
     """Labels, feature weights, lexicon and transitions; keeps the scores of words met before."""
@@ -108,13 +136,7 @@ class LanguageModel:
             return found
         scores = self.word_scores([w for words in split for w in words])
         ends = np.cumsum(counts)
-        text_of = np.repeat(np.arange(len(texts)), counts)
-        nth = np.arange(len(scores)) - (ends - counts)[text_of]
-        block = np.cumsum((nth % BLOCK_WORDS) == 0) - 1
-        padded = np.zeros((block[-1] + 1, BLOCK_WORDS, len(self.languages)), np.float32)
-        real = np.zeros(padded.shape[:2], bool)
-        padded[block, nth % BLOCK_WORDS], real[block, nth % BLOCK_WORDS] = scores, True
-        chance = marginals(padded, real, self.transitions.astype(np.float32))[real]
+        chance = chain_marginals(scores, counts, self.transitions.astype(np.float32))
         best = chance.argmax(axis=1)
         for i in np.flatnonzero(counts):
             own = slice(ends[i] - counts[i], ends[i])
