@@ -1,4 +1,4 @@
-"""Removing byte strings that occur earlier in the corpus, by distributed prefix doubling.
+"""Removing byte strings that occur earlier in the corpus, by ranks that double their reach.
 
 A removed byte is covered by a string of ``length`` bytes that also starts earlier: in a document of
 smaller id, or before it in the same one. Whether two positions start the same string follows from
@@ -10,7 +10,10 @@ Positions drop out as soon as a rank is unique, and the doubling ends past the l
   about three runs for 100 bytes.
 * **Runs** are sorted by rank in Spark. A rank that occurs once ends its run's part. Of equal runs all but the first go entirely.
 * **What remains** are first runs that share a rank with a different run, at the edges of copied passages. Their
-  positions are ranked for the whole length one by one and sorted again; all but the first of each rank go.
+  positions are ranked for the whole length one by one and sorted again; all but the first of each rank go. Only these stretches
+  of the texts are moved for it.
+
+The doubling itself runs inside tasks, on a text's own positions. Spark sorts ranks twice, after 32 and after ``length`` bytes, not after every doubling.
 
 Ranks are 64-bit fingerprints of what they stand for, so no global numbering has to be sent back between
 the steps. Each task first reduces equal runs to their first one, so a text that a third of all rows hold arrives once per batch.
@@ -118,20 +121,17 @@ def _runs_of_texts(length: int):
     return found
 
 
-def _positions_of_runs(length: int):
+def _positions_of_stretches(length: int):
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places, rows, starts, ranks = [], [], [], []
-            for (place, row, data), wanted in zip(_documents(batch), batch["wanted"]):
-                for run in wanted.as_py():
-                    start, n = run["start"], run["n"]
-                    ranks.append(doubled_ranks(data[start:start + n + length - 1], length)[1])
-                    starts.append(np.arange(start, start + n))
-                    places.append(np.full(n, place))
-                    rows.append(np.full(n, row))
-            if not ranks:
+            begins, parts = batch["start"].to_numpy(), []
+            for place, row, data in _documents(batch):
+                ranks = doubled_ranks(data, length)[1]
+                n = len(ranks)
+                parts.append((np.full(n, place), np.full(n, row), np.arange(begins[row], begins[row] + n), ranks))
+            if not parts:
                 continue
-            place, row, start, rank = map(np.concatenate, (places, rows, starts, ranks))
+            place, row, start, rank = map(np.concatenate, zip(*parts))
             first = _firsts(rank, place << 32 | start)
             yield _rows(batch, row, start, rank=np.where(first, rank, 0).view(np.int64), gone=~first)
     return found
@@ -140,7 +140,7 @@ def _positions_of_runs(length: int):
 def _texts(docs: DataFrame, key: str, text: str) -> DataFrame:
     """(id, copy, data): ``copy`` tells rows of the same id apart by their text."""
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
-    return docs.select(F.col(key).alias("id"), F.xxhash64(data).bitwiseAND(F.lit(0x7FFF)).alias("copy"), data.alias("data"))
+    return docs.select(F.col(key).alias("id"), F.xxhash64(data).bitwiseAND(F.lit(0x7FFFFFFF)).alias("copy"), data.alias("data"))
 
 
 def _per_document(found: DataFrame, name: str) -> DataFrame:
@@ -166,12 +166,13 @@ def repeated_positions(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .withColumn("varied", F.min("rank").over(by_seed) != F.max("rank").over(by_seed)))
     decided = cut(ranked.where(F.col("later") | F.col("varied")).select("id", "at", "n", "later"))
     wanted = _per_document(decided.where(~F.col("later")), "wanted")
-    single = texts.join(wanted, _same()).select("id", "copy", "data", "wanted").mapInArrow(
-        _positions_of_runs(length), "id long, at long, rank long, gone boolean")
+    stretch = lambda run: F.struct(run["start"].alias("start"), F.substring(F.col("data"), run["start"].cast("int") + 1, (run["n"] + length - 1).cast("int")).alias("data"))
+    stretches = cut(texts.join(wanted, _same()).select("id", "copy", F.inline(F.transform("wanted", stretch))))
+    single = stretches.mapInArrow(_positions_of_stretches(length), "id long, at long, rank long, gone boolean")
     spread = F.when(F.col("gone"), F.xxhash64("id", "at")).otherwise(F.col("rank"))
     later = F.col("gone") | (place > F.min(place).over(Window.partitionBy("rank")))
-    single = single.withColumn("rank", spread).withColumn("later", later).where("later")
-    return decided.where("later").select("id", "at", "n").union(single.select("id", "at", F.lit(1).cast("long")))
+    single = cut(single.withColumn("rank", spread).withColumn("later", later).where("later").select("id", "at", F.lit(1).cast("long").alias("n")))
+    return decided.where("later").select("id", "at", "n").union(single)
 
 
 def remover(length: int):

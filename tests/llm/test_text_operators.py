@@ -54,8 +54,7 @@ def test_one_row_of_each_group_is_kept(spark):
     assert sorted(map(tuple, kept)) == [(1, one), (1, two + " more"), (4, "alone")]
 
 
-@pytest.mark.parametrize("crowd", [
-    pytest.param(2, marks=pytest.mark.xfail(run=False, reason="comparing in blocks did not finish within 70 s")), shingle_join.CROWD])
+@pytest.mark.parametrize("crowd", [2, 64, shingle_join.CROWD])
 def test_edited_copies_match_all_pairs(spark, crowd):
     random = np.random.default_rng(1)
     texts = []
@@ -167,11 +166,37 @@ def test_only_texts_of_no_known_language_are_dropped(spark, labelled):
     assert sorted(r["doc_id"] for r in kept) == ([0, 1, 2, 3] if labelled else [0, 1, 2, 3, 4])
 
 
-def test_toxicity_tells_labelled_texts_apart():
+@pytest.mark.parametrize("padding", [0, 3000])
+def test_toxicity_tells_labelled_texts_apart(spark, padding):
     # The "toxic" word is made up for this test.
-    texts = [f"plain sentence number {i} about weather" + " grumblefoo" * (i % 2) for i in range(400)]
-    model = toxicity.fit(texts[:300], np.arange(300) % 2.0, 0.5)
-    assert all((model.score(t) >= 0.5) == bool(i % 2) for i, t in enumerate(texts[300:], 300)) and 0 <= model.score("") <= 1
+    plain = "plain words about weather " * padding
+    texts = [f"{plain}plain sentence number {i} about weather" + " grumblefoo" * (i % 2) * (1 + padding) for i in range(300)]
+    docs = spark.createDataFrame([(i, t, 9) for i, t in enumerate([*texts, "a repeated key", None, ""], 1)] + [(1, "again", 9)], "doc_id long, text string, label int")
+    labels = spark.createDataFrame([(i, (i + 1) % 2) for i in range(1, 241)] + [(302, 1), (303, None)], "doc_id long, toxic int")
+    model = toxicity.fit_on(docs, labels)
+    assert all((model.score(t) >= 0.5) == bool(i % 2) for i, t in enumerate(texts[240:], 240)) and 0 <= model.score("") <= 1
+
+
+def test_chains_are_labelled_whole():
+    random = np.random.default_rng(2)
+    counts, transitions = np.array([3, 0, 700, 1, 40]), random.normal(size=(3, 3))
+    scores = random.normal(size=(counts.sum(), 3))
+    found, at = language.chain_marginals(scores, counts, transitions), 0
+    for n in counts[counts > 0]:
+        alone = language.marginals(scores[None, at:at + n], np.ones((1, n), bool), transitions)[0]
+        assert np.allclose(found[at:at + n], alone)
+        at += n
+
+
+def test_number_signs_are_no_letters():
+    texts = [(name, words * 9) for name, words in MADE_UP.items()]
+    assert [found[0] for found in language.fit(texts).label(["½", "² 3", "Ⅷ 12", "kalo²"])] == ["und", "und", "und", "aa"]
+
+
+def test_many_texts_of_one_id(spark):
+    texts = [f"text number {i} " + "x y z " * 40 for i in range(1500)]
+    docs = spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string")
+    assert repeated_bytes.without_repeats(docs).where("n_removed > 0").count() == 1500
 
 
 @pytest.mark.parametrize("job", [line_dedup.line_dedup, shingle_join.near_duplicate_groups, mixing.source_mix, sharding.byte_shards,
