@@ -8,8 +8,8 @@ get one label per stretch. A text's language is the one with the highest mean pr
 Training texts carry one label each. To learn transitions, stretches of differently labelled
 texts are spliced into one sequence. The fit uses a bounded sample of labelled texts, and of long ones a
 bounded stretch; labelling
-reads each text once and needs no shuffle. Texts of more than ``BLOCK_WORDS`` words are labelled in
-blocks of that many words.
+reads each text once and needs no shuffle. A text of any length is labelled
+as one chain.
 
 Edge cases: a text that is NULL or has no letter is ``und`` with score 0, and so is every text when
 there was no labelled text to learn from.
@@ -35,8 +35,7 @@ FIT_WORDS = 60_000
 STEPS = 40
 KEPT_WORDS = 400_000
 TEXT_BATCH = 4_000_000
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x80, 0x110000)) if c.isnumeric() and not c.isdecimal() and not c.isalpha())
-_WORDS = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")  # letters only
+_WORDS = re.compile(r"[^\W\d_]+")  # runs of letters, and of number signs such as ² and ½
 
 LABELLED = StructType([
     StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("familiar", BooleanType()),
@@ -44,6 +43,17 @@ LABELLED = StructType([
 ])
 
 
+def letters_of(run: str) -> list[str]:
+    """The words in a run that may hold number signs."""
+    return [run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split()
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, letters only."""
+    runs = _WORDS.findall(text.lower())
+    return runs if text.isascii() else [word for run in runs for word in letters_of(run)]
+
+
 def word_features(word: str, lexicon: dict[str, str]) -> list[str]:
     """Prefixes, suffixes, inner character n-grams, and the word's lexicon entries."""
     marked = f"^{word}$"
@@ -124,12 +134,12 @@ class LanguageModel:
 
     def familiar(self, text: str) -> bool:
         """Whether any word shares a feature with the labelled texts; without labelled texts, whether there is any word."""
-        words = (found.group() for found in _WORDS.finditer(text.lower()))
+        words = (word for found in _WORDS.finditer(text.lower()) for word in letters_of(found.group()))
         return any(not self.languages or any(f in self.features for f in word_features(w, self.lexicon)) for w in words)
 
     def label(self, texts: list[str]) -> list[tuple[str, float, list[tuple[str, int]]]]:
         """(language, score, stretches of one language) of each text."""
-        split = [_WORDS.findall(text.lower()) for text in texts]
+        split = [words_of(text) for text in texts]
         counts = np.array([len(words) for words in split])
         found: list[tuple[str, float, list[tuple[str, int]]]] = [(UNKNOWN, 0.0, [])] * len(texts)
         if not self.languages or not counts.sum():
@@ -160,7 +170,7 @@ def flattened(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray, int]:
 def fit(texts: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     """Fit on (language, text) pairs."""
     languages = sorted({lang for lang, _ in texts})
-    split = [(languages.index(lang), words) for lang, text in texts if (words := _WORDS.findall(text.lower()))]
+    split = [(languages.index(lang), words) for lang, text in texts if (words := words_of(text))]
     if not split:
         return LanguageModel([], {}, np.zeros((0, 0)), np.zeros((0, 0)), {})
     counts: dict[str, np.ndarray] = {}
