@@ -11,8 +11,9 @@ work on large groups of near copies is kept down by links instead of pairs:
 2. In each bucket of sets that share a shingle, every set is compared with the bucket's hub: the set
    with the most shingles that are common elsewhere, as the original of many copies has.
 3. Sets that these links have joined to the same hub need no comparison. In buckets that still hold several such
-   groups, each set is compared with its closest candidate from another group, and then all candidates whose groups
-   are still apart are compared, so no link between groups is lost.
+   groups, tasks count the first shingles that sets of different groups share, one row for each pair. Each set is
+   compared with its closest candidate from another group, and then all candidates whose groups are still apart are
+   compared, so no link between groups is lost.
 4. Where many sets of a bucket are apart from its hub, as among heavily edited copies, the hub's sets are
    compared in blocks inside tasks, and links leave a task, not pairs.
 
@@ -39,6 +40,8 @@ ORDERS = 3
 COMMON = 100_000  # shingles that come last in all orders, the most common ones at the end
 CROWD = 512  # sets apart from the hub in one bucket, from which on its sets are compared in blocks
 BLOCK = 512
+BUCKET_ROWS = 20_000  # larger buckets are dealt over several tasks
+ROWS_AT_ONCE, PAIRS_AT_ONCE = 200_000, 2_000_000
 _BLOCK_BYTES = 1 << 20
 _ONE, _SHIFT = np.uint64(1), np.uint64(32)
 _RANDOM = np.random.default_rng(5).integers(0, 1 << 63, (3, 256)).astype(np.uint64) * np.uint64(2) + _ONE
@@ -218,12 +221,70 @@ def _linked_in_block(percent: int):
     return links
 
 
+def pairs_apart(rows: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
+    """(a, b, n_a, n_b, common) for sets of different roots and similar size that meet in the buckets of ``rows``.
+
+    One of each two is apart from the bucket's hub. Rows of a bucket follow each other.
+    """
+    shingle, part, n, root, apart = (rows[c].to_numpy() for c in ("shingle", "part", "n", "root", "apart"))
+    names, first, nth = np.unique(rows["set_id"].to_numpy(), return_index=True, return_inverse=True)
+    starts = np.flatnonzero(np.append(True, (shingle[1:] != shingle[:-1]) | (part[1:] != part[:-1])))
+    sizes = np.diff(starts, append=len(shingle))
+    bucket = np.repeat(np.arange(len(starts)), sizes)
+    left = np.flatnonzero(apart)
+    turn = np.cumsum(sizes[bucket[left]]) // PAIRS_AT_ONCE
+    for some in np.split(left, np.flatnonzero(np.diff(turn)) + 1):
+        many = sizes[bucket[some]]
+        a = np.repeat(some, many)
+        b = np.arange(len(a)) + np.repeat(starts[bucket[some]] - np.cumsum(many) + many, many)
+        # Two sets that are both apart from the hub meet twice in each part of the bucket.
+        once = ~apart[b] | (nth[a] < nth[b]) & (part[a] == 0)
+        near = 100 * np.minimum(n[a], n[b]) >= percent * np.maximum(n[a], n[b])
+        met = once & near & (root[a] != root[b])
+        a, b = nth[a[met]], nth[b[met]]
+        pair, common = np.unique(np.minimum(a, b) * len(names) + np.maximum(a, b), return_counts=True)
+        a, b = pair // len(names), pair % len(names)
+        yield pa.RecordBatch.from_pydict({"a": names[a], "b": names[b], "n_a": n[first[a]], "n_b": n[first[b]], "common": common})
+
+
+def _pairs_apart(percent: int):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, n_rows = [], 0
+        for batch in batches:
+            waiting.append(batch)
+            n_rows += len(batch)
+            if n_rows >= ROWS_AT_ONCE:
+                rows = pa.Table.from_batches(waiting)
+                shingle, part = rows["shingle"].to_numpy(), rows["part"].to_numpy()
+                whole = np.flatnonzero((shingle != shingle[-1]) | (part != part[-1]))  # the last bucket may go on
+                end = len(whole) and int(whole[-1]) + 1
+                yield from pairs_apart(rows.slice(0, end), percent)
+                waiting, n_rows = rows.slice(end).to_batches(), len(rows) - end
+        if n_rows:
+            yield from pairs_apart(pa.Table.from_batches(waiting), percent)
+    return pairs
+
+
+def met_apart(placed: DataFrame, percent: int) -> DataFrame:
+    """How many first shingles sets of different roots share, as rows (a, b, n_a, n_b, common) to be added up.
+
+    Buckets of one hub lie side by side, so that most pairs are counted within one task. Of a large bucket each task
+    gets some of the sets that belong to the hub, and all that are apart from it.
+    """
+    parts = F.ceil(F.col("size") / BUCKET_ROWS)
+    own = F.pmod(F.xxhash64("set_id", F.lit("part")), parts)
+    dealt = placed.withColumn("part", F.explode(F.when(F.col("apart"), F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(own))))
+    order = ["hub", "shingle", "part"]
+    return (dealt.select(*order, "set_id", "n", "root", "apart").repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(_pairs_apart(percent), "a long, b long, n_a long, n_b long, common long"))
+
+
 def candidates(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) of the rows (a, b, n_a, n_b), one for each first shingle in common, that may be similar."""
+    """Distinct pairs (a, b) that may be similar, of the rows (a, b, n_a, n_b, common) that count first shingles in common."""
     smaller, larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     near = pairs.where("a <> b").where(100 * smaller >= percent * larger).withColumn("wanted", shared_firsts(smaller))
     return (near.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "wanted")
-            .agg(F.count(F.lit(1)).alias("common")).where("common >= wanted").select("a", "b", "common"))
+            .agg(F.sum("common").alias("common")).where("common >= wanted").select("a", "b", "common"))
 
 
 def closest(pairs: DataFrame) -> DataFrame:
@@ -297,25 +358,20 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
             .withColumn("hub", F.max(F.struct("company", "set_id", "n")).over(bucket))
             .withColumn("several", F.min("set_id").over(bucket) != F.max("set_id").over(bucket)).where("several"))
     rows = cut(rows.select("shingle", "set_id", "n", F.col("hub.set_id").alias("hub"), F.col("hub.n").alias("n_hub")).distinct())
-    pairs = rows.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b"), F.col("n_hub").alias("n_b"))
+    pairs = rows.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("b"), F.col("n_hub").alias("n_b"), F.lit(1).alias("common"))
     links = cut(verified(candidates(pairs, percent), texts, members, shared, percent))
 
     roots = cut(leaders(links))
-    placed = (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .join(roots.select(F.col("node").alias("hub"), F.col("root").alias("hub_root")), "hub", "left")
-              .withColumn("root", F.coalesce("root", "set_id"))
-              .withColumn("apart", F.coalesce("hub_root", "hub") != F.col("root")))
-    placed = cut(placed.withColumn("n_apart", F.sum(F.col("apart").cast("int")).over(bucket)).where("n_apart > 0")
-                 .select("shingle", "set_id", "n", "root", "apart", "hub", "n_apart"))
+    hub_root = F.max(F.when(F.col("set_id") == F.col("hub"), F.col("root"))).over(bucket)
+    placed = (rows.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
+              .withColumn("apart", hub_root != F.col("root")).withColumn("size", F.count(F.lit(1)).over(bucket))
+              .withColumn("n_apart", F.sum(F.col("apart").cast("int")).over(bucket)).where("n_apart > 0"))
+    placed = cut(placed.select("shingle", "set_id", "n", "root", "apart", "hub", "size", "n_apart"))
     # Sets that share a bucket of a crowded hub meet there, so pairs are needed for the other buckets only.
     crowded = placed.groupBy("hub").agg(F.max("n_apart").alias("most")).where(F.col("most") >= crowd).select("hub")
     groups = cut(placed.join(crowded, "hub").select("hub", "set_id", "root").distinct())
     links = links.union(cut(linked_in_blocks(groups, texts, members, percent)))
-    placed = placed.join(crowded, "hub", "left_anti")
-    apart = placed.where("apart").select("shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-    others = placed.select("shingle", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"), "apart")
-    # Two sets that are both apart from the hub would meet twice.
-    across = apart.join(others, "shingle").where("root_a <> root_b and (not apart or a < b)")
+    across = met_apart(placed.join(crowded, "hub", "left_anti"), percent)
     across = cut(candidates(across, percent))
     best = cut(closest(across))
     links = links.union(cut(verified(best, texts, members, shared, percent)))

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -72,6 +73,34 @@ def test_edited_copies_match_all_pairs(spark, crowd):
     assert [r["component_id"] for r in sorted(rows)] == expected
 
 
+@pytest.mark.parametrize("rows, pairs", [(1, 1), (7, 20), (200_000, 2_000_000)])
+def test_sets_apart_are_counted_once_for_each_shared_shingle(spark, monkeypatch, rows, pairs):
+    monkeypatch.setattr(shingle_join, "BUCKET_ROWS", 3)
+    random = np.random.default_rng(2)
+    placed = [(shingle, set_id, 90 + set_id % 30, root, root != 0, 5, 12, 9) for shingle in range(6)
+              for set_id in random.permutation(20)[:12].tolist() for root in [set_id % 4]]
+    columns = "shingle long, set_id long, n long, root long, apart boolean, hub long, size long, n_apart long"
+    met = shingle_join.met_apart(spark.createDataFrame(placed, columns), 80)
+    expected = defaultdict(int)
+    for shingle, a, n_a, root_a, *_ in placed:
+        for other, b, n_b, root_b, *_ in placed:
+            if shingle == other and a < b and root_a != root_b and 100 * min(n_a, n_b) >= 80 * max(n_a, n_b):
+                expected[a, b] += 1
+    found = defaultdict(int)
+    for row in met.collect():
+        found[row["a"], row["b"]] += row["common"]
+    assert found == expected
+    # The same rows in one task, in batches and pairs of other sizes.
+    monkeypatch.setattr(shingle_join, "ROWS_AT_ONCE", rows)
+    monkeypatch.setattr(shingle_join, "PAIRS_AT_ONCE", pairs)
+    table = pa.table(dict(zip(["shingle", "set_id", "n", "root", "apart"], map(list, zip(*placed))))).append_column("part", pa.array([0] * len(placed)))
+    found = defaultdict(int)
+    for batch in shingle_join._pairs_apart(80)(table.to_batches(max_chunksize=5)):
+        for row in batch.to_pylist():
+            found[row["a"], row["b"]] += row["common"]
+    assert found == expected
+
+
 def test_repeated_bytes_match_a_scan(documents):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(documents).items()):
