@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from scorecast.llm.components import connected, leaders, roots_of, smallest_member
-from scorecast.llm.frames import cut, table, with_keys
+from scorecast.llm.frames import BROADCAST_ROWS, cut, table, with_keys
 
 WORDS = 5
 PERCENT = 75
@@ -332,10 +332,10 @@ def verified(pairs: DataFrame, texts: DataFrame, members: DataFrame, shared, per
 
 def linked_in_blocks(groups: DataFrame, texts: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between components among the sets (hub, set_id, root) of each hub."""
-    sizes = groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
+    sizes = cut(groups.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")))
     own = F.pmod(F.xxhash64("set_id", F.lit("block")), F.col("blocks"))
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)
-    placed = (groups.join(sizes, "hub").withColumn("own", own).withColumn("other", F.explode(every))
+    placed = (with_keys(groups, sizes, "hub").withColumn("own", own).withColumn("other", F.explode(every))
               .select("hub", "set_id", "root", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     sets = whole_sets(groups.select("set_id").distinct(), texts, members)
     return placed.join(sets, "set_id").groupBy("hub", "low", "high").applyInArrow(_linked_in_block(percent), "a long, b long")
@@ -368,10 +368,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", pe
               .withColumn("n_apart", F.sum(F.col("apart").cast("int")).over(bucket)).where("n_apart > 0"))
     placed = cut(placed.select("shingle", "set_id", "n", "root", "apart", "hub", "size", "n_apart"))
     # Sets that share a bucket of a crowded hub meet there, so pairs are needed for the other buckets only.
-    crowded = placed.groupBy("hub").agg(F.max("n_apart").alias("most")).where(F.col("most") >= crowd).select("hub")
-    groups = cut(placed.join(crowded, "hub").select("hub", "set_id", "root").distinct())
+    crowded = cut(placed.where(F.col("n_apart") >= crowd).select("hub").distinct())
+    groups = cut(with_keys(placed, crowded, "hub").select("hub", "set_id", "root").distinct())
     links = links.union(cut(linked_in_blocks(groups, texts, members, percent)))
-    across = met_apart(placed.join(crowded, "hub", "left_anti"), percent)
+    few = F.broadcast(crowded) if crowded.count() <= BROADCAST_ROWS else crowded
+    across = met_apart(placed.join(few, "hub", "left_anti"), percent)
     across = cut(candidates(across, percent))
     best = cut(closest(across))
     links = links.union(cut(verified(best, texts, members, shared, percent)))
