@@ -6,10 +6,9 @@ turns both into the probability of each language at each word, so texts that swi
 get one label per stretch. A text's language is the one with the highest mean probability.
 
 Training texts carry one label each. To learn transitions, stretches of differently labelled
-texts are spliced into one sequence. The fit uses a bounded sample of labelled texts, and of long ones a
-bounded stretch; labelling
-reads each text once and needs no shuffle. A text of any length is labelled
-as one chain.
+texts are spliced into one sequence. The fit uses a bounded sample of labelled texts, and of long ones a bounded
+number of stretches spread evenly from beginning to end. Labelling reads each text once and needs no shuffle. A text of
+any length is labelled as one chain.
 
 Edge cases: a text that is NULL or has no letter is ``und`` with score 0, and so is every text when
 there was no labelled text to learn from.
@@ -30,8 +29,9 @@ from scorecast.llm.frames import remainder, table
 
 UNKNOWN = "und"
 TEXTS_PER_LANGUAGE = 400  # labelled texts that the fit uses, of each language
-FIT_CHARS = 20_000  # of each of them, from its first letter on
-FIT_WORDS = 60_000
+STRETCHES = 25  # of each of these texts at most, spread over the whole of it
+STRETCH_WORDS = 50
+FIT_WORDS = 60_000  # that the weights are fitted on, shared equally by the languages
 STEPS = 40
 KEPT_WORDS = 400_000
 TEXT_BATCH = 4_000_000
@@ -238,15 +238,30 @@ def pair_marginals(scores: np.ndarray, chance: np.ndarray, transitions: np.ndarr
     return expected
 
 
+def spread_words(text: Column) -> Column:
+    """The words of a text as one string; of a long text, stretches spread evenly from its beginning to its end."""
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}{1,100}"), F.lit(0))
+
+    def sample(words: Column) -> Column:
+        n = F.size(words)
+        parts = F.least(F.lit(STRETCHES), F.ceil(n / STRETCH_WORDS)).cast("int")
+        begin = lambda i: F.floor(i * n.cast("long") / parts).cast("int")
+        stretch = lambda i: F.slice(words, begin(i) + 1, F.least(F.lit(STRETCH_WORDS), begin(i + 1) - begin(i)))
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), parts - 1), stretch)), " ")
+
+    # As an element of an array, the words are extracted once for all stretches.
+    return F.transform(F.array(words), sample)[0]
+
+
 def fit_on(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``per_language`` texts of each value of ``lang``, chosen by a hash of their key."""
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    nth = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    keys = labelled.select("lang", "doc_id").withColumn("nth", nth).where(F.col("nth") <= per_language)
-    # The broadcast side has per_language rows for each language.
-    stretch = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{FIT_CHARS - 1}}}", 0).alias("text")
-    rows = labelled.join(F.broadcast(keys.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", stretch).collect()
-    return fit([(r["lang"], r["text"]) for r in sorted(rows)])
+    first = lambda *order: F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id", *order))
+    chosen = labelled.select("lang", "doc_id").withColumn("nth", first()).where(F.col("nth") <= per_language)
+    # The broadcast side has per_language rows for each language. Where ids repeat, more texts match and are counted again.
+    texts = labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id").select("lang", "doc_id", spread_words(F.col("text")).alias("words"))
+    rows = texts.withColumn("nth", first("words")).where(F.col("nth") <= per_language).collect()
+    return fit([(r["lang"], r["words"]) for r in sorted(rows, key=lambda r: (r["lang"], r["nth"]))])
 
 
 def labeller(spark: SparkSession, model: LanguageModel):

@@ -181,11 +181,30 @@ MADE_UP = {"aa": "kalo meni suva toki ", "bb": "grusch pfleck dorn wicht ", "cc"
 
 
 def test_long_labelled_texts_teach_their_language(spark):
-    rows = [(i, lang, "1 " * language.FIT_CHARS + words * 1500) for i, (lang, words) in enumerate(MADE_UP.items())]
+    # What tells the languages apart comes late in each text.
+    rows = [(i, lang, "1 " * 20_000 + "zzz " * 20_000 + words * 5000) for i, (lang, words) in enumerate(MADE_UP.items())]
     model = language.fit_on(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     assert [found[0] for found in model.label(list(MADE_UP.values()))] == list(MADE_UP)
 
 
+def test_learning_reads_short_texts_whole_and_long_ones_evenly(spark):
+    # Numbers spelled with letters, so that each word tells its position.
+    spelled = ["".join(chr(97 + int(d)) for d in str(i)) for i in range(20_000)]
+    texts = [" ".join(spelled[:n]) for n in (1, 50, 51, 1249, 1250, 20_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", language.spread_words(F.col("text")).alias("words"))
+    out = [r["words"].split() for r in df.orderBy("i").collect()]
+    assert [" ".join(words) for words in out[:5]] == texts[:5]
+    assert out[5] == [word for at in range(0, 20_000, 800) for word in spelled[at:at + 50]]
+
+
+def test_repeated_keys_do_not_add_labelled_texts(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(language, "fit", given.extend)
+    docs = spark.range(500).selectExpr("1L as doc_id", "'aa' as lang", "'kalo meni' as text")
+    language.fit_on(docs, per_language=20)
+    assert given == [("aa", "kalo meni")] * 20
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_only_texts_of_no_known_language_are_dropped(spark, labelled):
     texts = [(lang, words * 9) for lang, words in MADE_UP.items()]
