@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from scorecast import preset
 from scorecast.models.features import FEATURE_COLUMNS, LOOKUPS, FeatureModel
 from scorecast.operators import lookups as lk
+from scorecast.operators.history import with_past
 from scorecast.operators.joins import lookup_join
 from scorecast.plans import cleaning, common
 from scorecast.session import run_path
@@ -159,6 +160,16 @@ def with_entity_counts(df: DataFrame, entities: DataFrame) -> DataFrame:
     return out.withColumn("title_ner_counts", F.coalesce(F.col("title_ner_counts"), F.lit(0)))
 
 
+def past_score_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The track record that each post's author and domain had when it was posted: no post's own or later score is in it."""
+    posts = common.submissions(spark, data_dir).select("id", "created_utc", "author", "domain", "score")
+    posts = with_past(posts, F.lit(0), "created_utc", "score", "past_posts", "past_score")
+    for key in ("author", "domain"):
+        posts = with_past(posts, F.col(key), "created_utc", "score", f"{key}_past_posts", f"{key}_past_score")
+    score = lambda key: F.when(F.col(f"{key}_past_posts") > 0, F.col(f"{key}_past_score")).otherwise(F.col("past_score")).alias(f"{key}_past_score")
+    return posts.select("id", "created_utc", "author", "domain", "author_past_posts", score("author"), "domain_past_posts", score("domain"))
+
+
 # Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.
 _TRAIN = "SELECT * FROM submissions WHERE created_utc >= 1141171200 AND created_utc < 1143849600"
 _TEST = "SELECT * FROM submissions WHERE created_utc >= 1143849600 AND created_utc < 1146441600"
@@ -244,3 +255,10 @@ SELECT '{k}' AS key_name, CAST(count(*) AS BIGINT) AS n_test,
        AS n_distinct_unseen
 FROM ({_TEST}) t LEFT JOIN (SELECT DISTINCT {k} FROM ({_TRAIN})) s ON t.{k} = s.{k}""" for k in
     ("author", "domain", "subreddit"))
+
+
+_EARLIER = "ORDER BY created_utc RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_PAST = ", ".join(f"""CASE WHEN {key} IS NULL THEN 0 ELSE count(*) OVER (PARTITION BY {key} {_EARLIER}) END AS {key}_past_posts,
+  CASE WHEN {key} IS NOT NULL AND count(*) OVER (PARTITION BY {key} {_EARLIER}) > 0
+       THEN avg(score) OVER (PARTITION BY {key} {_EARLIER}) ELSE avg(score) OVER ({_EARLIER}) END AS {key}_past_score""" for key in ("author", "domain"))
+PAST_SCORE_FEATURES_SQL = f"SELECT id, created_utc, author, domain, {_PAST} FROM submissions"

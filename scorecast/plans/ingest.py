@@ -37,6 +37,40 @@ def ingest_json_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest(common.side_table(spark, data_dir, "dump_lines"), run_path(spark, "ingest_json_dumps"))[0]
 
 
+def dump_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of the raw dumps with the types it takes and the files they occur in, to notice when a writer changes."""
+    return dumps.field_types(common.side_table(spark, data_dir, "dump_lines"))
+
+
+CRAWL_ORDER = ("retrieved_on", "num_comments", "score")  # the latest crawl has the highest, NULL being lowest
+
+
+def latest_crawls(crawls: DataFrame) -> DataFrame:
+    """One row of each id: the latest crawl. What still ties is decided by the other columns, so that reruns agree.
+
+    Tasks reduce their own crawls first, so an id that is crawled very often costs one row for each task.
+    """
+    others = [name for name in crawls.columns if name not in ("id", *CRAWL_ORDER)]
+    latest = crawls.groupBy("id").agg(F.max(F.struct(*CRAWL_ORDER, *others)).alias("latest"))
+    return latest.select("id", "latest.*").select(*crawls.columns)
+
+
+def merge(submissions: DataFrame, lines: DataFrame, path: str) -> DataFrame:
+    """Write the latest crawl of every post, from the monthly table and the good lines of the daily dumps, to ``path``; return it as written."""
+    spark = lines.sparkSession
+    columns = ["id", "retrieved_on", *[name for name in CLEAN_FIELDS if name != "id"]]
+    with dumps.repeated_keys_allowed(spark):
+        daily = dumps.parse_lines(lines, CLEAN_FIELDS, unchecked=("retrieved_on",)).where("good")
+        crawls = submissions.select(*columns).union(daily.select(*columns))
+        sinks.write_table(latest_crawls(cols.fill_nulls(crawls, preset.FILL_VALUES)), path)
+    return sinks.read_back(spark, path)
+
+
+def merge_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post once, as last crawled, so that repeated crawls no longer weigh on averages and models."""
+    return merge(common.submissions(spark, data_dir), common.side_table(spark, data_dir, "dump_lines"), run_path(spark, "merge_dumps"))
+
+
 # Expected-result SQL (DuckDB dialect, tables registered under their names) for tests.
 _STRINGS, _FLAGS = ([name for name, kind in CLEAN_FIELDS.items() if kind == wanted] for wanted in ("string", "boolean"))
 _TYPE = "coalesce(json_type(line, '$.{}'), 'NULL')".format
@@ -52,3 +86,17 @@ posts AS (SELECT line_id, {_VALUES} FROM valid WHERE {_GOOD})
 SELECT line_id, id, CASE WHEN created_utc < {preset.TEST_START} THEN 'train' ELSE 'test' END AS split,
        {', '.join(f"coalesce({n}, 'no_status') AS {n}" if n == 'whitelist_status' else n for n in CLEAN_FIELDS if n != 'id')}
 FROM posts WHERE created_utc >= {preset.TRAIN_START} AND created_utc < {preset.TEST_END}"""
+
+
+_OTHERS = [name for name in CLEAN_FIELDS if name != "id"]
+_LATEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in [*CRAWL_ORDER, *[name for name in _OTHERS if name not in CRAWL_ORDER]])
+MERGE_DUMPS_SQL = f"""
+WITH valid AS MATERIALIZED (SELECT line FROM dump_lines WHERE json_valid(line)),
+crawls AS (
+  SELECT id, retrieved_on, {', '.join(_OTHERS)} FROM submissions
+  UNION ALL
+  SELECT id, retrieved_on, {', '.join(_OTHERS)} FROM (
+    SELECT {_VALUES}, CASE WHEN regexp_full_match(line->>'$.retrieved_on', '-?[0-9]+') THEN TRY_CAST(line->>'$.retrieved_on' AS BIGINT) END AS retrieved_on
+    FROM valid WHERE {_GOOD})),
+filled AS (SELECT * REPLACE (coalesce(whitelist_status, 'no_status') AS whitelist_status) FROM crawls)
+SELECT * FROM filled QUALIFY row_number() OVER (PARTITION BY id ORDER BY {_LATEST_FIRST}) = 1"""

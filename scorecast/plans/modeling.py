@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorecast import preset
+from scorecast.models import importance as imp
 from scorecast.models import regression as rg
 from scorecast.models import tuning as tn
 from scorecast.models import vectors as vec
@@ -188,6 +189,20 @@ def prediction_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors_by_group(predictions, box_keys(preset.BOX_DIMENSIONS), list(FAMILIES))
 
 
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the test error of each baseline regressor grows when one feature tells it nothing."""
+    p = projected(spark, data_dir)
+    train, test = (p.inputs.where(F.col("split") == split) for split in ("train", "test"))
+    rows = imp.neutralised(p.projection, p.feature_model.vocab_size, train, test)
+    for family, (make, _) in FAMILIES.items():
+        rows = make(predictionCol=family).fit(p.train).transform(rows)
+    error = lambda name: F.col(name) - F.col(preset.LABEL)
+    found = {r["feature"]: r for r in rows.groupBy("feature").agg(*[F.sqrt(F.avg(error(name) * error(name))).alias(name) for name in FAMILIES]).collect()}
+    base = found.pop(imp.NOTHING, None)
+    table = [(family, feature, r[family], r[family] - base[family]) for family in FAMILIES for feature, r in sorted(found.items())]
+    return spark.createDataFrame(table, "model string, feature string, rmse double, rmse_increase double")
+
+
 def with_further_features(spark: SparkSession, features: DataFrame) -> DataFrame:
     """``features`` with title_tf_idf and title_vector, learned on the train month as vectors."""
     tokens, train = "title_stopwords_removed", F.col("split") == "train"

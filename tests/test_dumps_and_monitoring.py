@@ -3,9 +3,10 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 
-from scorecast.operators import shift
+from scorecast.operators import history, shift
 from scorecast.operators import stats as st
 from scorecast.plans import ingest, monitoring
+from scorecast.sources import dumps
 
 MARCH, APRIL = 1141171200, 1143849600
 
@@ -75,3 +76,48 @@ def test_correlations_match_numpy_pair_by_pair(spark):
             assert row["r"] is None
         else:
             assert np.isclose(row["r"], np.corrcoef(x[both], y[both])[0, 1], atol=1e-7)
+
+
+def test_fields_and_types_of_dump_lines(spark):
+    # Made-up lines, some of them deliberately broken.
+    lines = [("f2", '{"a": {"b": [1, "x", [2.0, {}]]}, "n": 1e3}'), ("f1", ' {"n": 12345678901234567890123, "a": null, "é\\u0041": true}\t'),
+             ("f3", '{"n": 7, "n": 8, "e": [], "l": [{"k": 1}, {"k": 2}]}'), ("f3", '{"n": -1}'), ("f0", '{"n": NaN}'), ("f0", '{"n": 01}'), ("f0", "[1]"),
+             ("f0", '{"n": 1} {"n": 1}'), ("f0", "\u00a0{}"), ("f0", ""), ("f0", None), ("f0", '{"n": ' + "[" * 100_000), (None, '{"z": ""}')]
+    df = spark.createDataFrame(lines, "dump_file string, line string").repartition(3)
+    assert {tuple(r) for r in dumps.field_types(df).collect()} == {
+        ("a", "object", 1, 1, "f2", "f2"), ("a.b", "array", 1, 1, "f2", "f2"), ("a.b[]", "integer", 1, 1, "f2", "f2"), ("a.b[]", "string", 1, 1, "f2", "f2"),
+        ("a.b[]", "array", 1, 1, "f2", "f2"), ("a.b[][]", "decimal", 1, 1, "f2", "f2"), ("a.b[][]", "object", 1, 1, "f2", "f2"),
+        ("n", "decimal", 1, 1, "f2", "f2"), ("n", "integer", 3, 2, "f1", "f3"), ("a", "null", 1, 1, "f1", "f1"), ("éA", "boolean", 1, 1, "f1", "f1"),
+        ("e", "array", 1, 1, "f3", "f3"), ("l", "array", 1, 1, "f3", "f3"), ("l[]", "object", 1, 1, "f3", "f3"), ("l[].k", "integer", 1, 1, "f3", "f3"),
+        ("z", "string", 1, 0, None, None)}
+    assert dumps.field_types(df.limit(0)).count() == 0
+
+
+def test_the_latest_crawl_stays(spark, tmp_path):
+    columns = ["id", "retrieved_on", *[name for name in ingest.CLEAN_FIELDS if name != "id"]]
+    crawl = lambda at, comments, score: {**dict.fromkeys(columns), "id": "p", "retrieved_on": at, "num_comments": comments, "score": score, "created_utc": 1}
+    kinds = ", ".join(f"{name} {ingest.CLEAN_FIELDS.get(name, 'bigint')}" for name in columns)
+    table = [crawl(None, 9, 9), crawl(100, 1, 5), crawl(200, None, 8), crawl(200, 1, 3)]
+    posts = spark.createDataFrame([tuple(row.values()) for row in table], kinds)
+    merged = lambda *rows: [(r["retrieved_on"], r["score"]) for r in ingest.merge(posts, spark.createDataFrame(
+        [(json.dumps(row),) for row in rows], "line string"), str(tmp_path / str(len(rows)))).collect()]
+    assert merged({"id": 1}) == [(200, 3)]
+    assert merged(crawl("200", 1, 4), crawl("soon", 99, 99)) == [(200, 4)]
+    assert merged(crawl(300.5, 99, 99), crawl(200, 1, 3), crawl(200, 1, 3)) == [(200, 3)]
+
+
+def test_past_of_a_key_that_fills_many_tasks(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, None if i % 50 == 0 else ["hot", "b", "c"][max(0, i % 6 - 3)], None if i % 97 == 0 else int(random.integers(0, 300)),
+             None if i % 31 == 0 else int(random.integers(0, 9))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "i int, k string, t long, v long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = {r["i"]: r for r in history.with_past(df, F.col("k"), "t", "v", "n", "mean").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(out) == len(rows)
+    for i, k, t, _ in rows[::7]:
+        past = [v for _, k2, t2, v in rows if None not in (k, t, t2) and k2 == k and t2 < t]
+        known = [v for v in past if v is not None]
+        assert out[i]["n"] == len(past) and (np.isclose(out[i]["mean"], np.mean(known)) if known else out[i]["mean"] is None)

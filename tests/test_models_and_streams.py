@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from scorecast import preset
 from scorecast.plans import encoding, exploration, modeling
 from scorecast.streaming import jobs as streams
 
@@ -30,6 +31,23 @@ def test_tree_predictions_are_leaf_means_within_range(spark, small_dir):
     assert train.count() == 1
 
 
+def test_neutral_features_match_whole_vectors(spark, small_dir):
+    p = modeling.projected(spark, small_dir)
+    whole = p.projection.transform(p.inputs).select("split", "score", "features").collect()
+    train, test = (np.array([r["features"].toArray() for r in whole if r["split"] == split]) for split in ("train", "test"))
+    scores = np.array([r["score"] for r in whole if r["split"] == "test"])
+    fitted, pc = modeling.rg.linear().fit(p.train), p.projection.stages[-1].pc.toArray()
+    at, size = preset.MODEL_INPUTS.index(preset.ONEHOT_BLOCK), p.feature_model.vocab_size
+    found = {(r["model"], r["feature"]): r for r in modeling.feature_importance(spark, small_dir).collect()}
+    assert len(found) == 63
+    rmse = lambda x: np.sqrt(np.mean((x @ pc @ fitted.coefficients.toArray() + fitted.intercept - scores) ** 2))
+    for name, places in {"subreddit": range(at, at + size), "all_ads": [0], "num_comments": [preset.MODEL_INPUTS.index("num_comments")], "wordCount": [-1]}.items():
+        changed = test.copy()
+        changed[:, list(places)] = train[:, list(places)].mean(axis=0)
+        row = found["linear", name]
+        assert np.isclose(row["rmse"], rmse(changed)) and np.isclose(row["rmse_increase"], rmse(changed) - rmse(test), atol=1e-8)
+
+
 def test_hourly_stream_equals_batch(spark, small_dir):
     batch = sorted(map(tuple, exploration.mean_score_by_hour(spark, small_dir).collect()))
     first = sorted(map(tuple, streams.stream_hourly_mean_score(spark, small_dir).collect()))

@@ -35,6 +35,8 @@ CASES = [
     (encoding.unseen_key_counts, encoding.UNSEEN_KEY_COUNTS_SQL),
     (encoding.feature_model_lookups, encoding.FEATURE_MODEL_LOOKUPS_SQL),
     (ingest.ingest_json_dumps, ingest.INGEST_JSON_DUMPS_SQL),
+    (ingest.merge_dumps, ingest.MERGE_DUMPS_SQL),
+    (encoding.past_score_features, encoding.PAST_SCORE_FEATURES_SQL),
     (monitoring.enrichment_backlog, monitoring.ENRICHMENT_BACKLOG_SQL),
     (cleaning.split_train_test, cleaning.SPLIT_TRAIN_TEST_SQL),
     (cleaning.label_projection, cleaning.LABEL_PROJECTION_SQL),
