@@ -67,7 +67,7 @@ def _parse(longest: int):
         for batch in batches:
             found = Counter()
             for lang, text in zip(batch["lang"].to_pylist(), batch["data"]):
-                if len(simple := simplified(text.as_py(), longest - 1)) > 2 * longest:
+                if not (simple := simplified(text.as_py(), longest - 1)).startswith(b" "):  # has a word or an end
                     found.update((lang, *chunk) for chunk in chunks_of(simple, longest - 1))
             lang, chunk, words = zip(*found) if found else ((), (), ())
             yield pa.RecordBatch.from_pydict({"lang": pa.array(lang, pa.string()), "chunk": pa.array(chunk, pa.binary()),

@@ -95,6 +95,12 @@ def test_phrases_match_a_scan(spark, monkeypatch, bin_bytes):
     assert sorted(map(tuple, found)) == phrases_by_scan([row[:2] for row in rows], 40)
 
 
+def test_texts_of_one_letter_count(spark):
+    rows = [("a b", "en")] * 12 + [("a", "en")] * 5 + [("B", "en")] * 3 + [(".", "en"), (" ", "en")]
+    found = collocations.collocations(spark.createDataFrame(rows, "text string, lang string")).collect()
+    assert list(map(tuple, found)) == phrases_by_scan(rows, 40) == [("en", 1, "a b", 12, 17, 15, 32, 1000000 * 144 // (17 * 15))]
+
+
 def test_scores_of_huge_counts_are_exact(spark):
     counts = {"a": 9_999_999_999_937, "b": 8_888_888_888_901, "a b": 7_777_777_777_777}
     rows = spark.createDataFrame([("en", phrase, f) for phrase, f in counts.items()], "lang string, phrase string, f long")
