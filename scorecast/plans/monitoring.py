@@ -22,9 +22,12 @@ def unfinished(items: DataFrame, done: DataFrame, task: str, item: str, key: str
 
     ``missing``: ``done`` has no row of it. ``failed``: it has, but without a result.
     """
-    wanted = items.where(F.col(item).isNotNull()).groupBy(F.col(item).alias("item")).agg(F.count(F.lit(1)).alias("n_rows"))
-    tried = done.groupBy(F.col(key).alias("item")).agg(F.max(F.col(result).isNotNull()).alias("finished"))
-    open_items = wanted.join(tried, "item", "left").where("finished is null or not finished")
+    wanted = items.select(F.col(item).alias("item"), F.lit(1).alias("row"), F.lit(None).cast("boolean").alias("finished"))
+    tried = done.select(F.col(key).alias("item"), F.lit(0).alias("row"), F.col(result).isNotNull().alias("finished"))
+    # Both tables are added up in one grouping, which needs less memory than joining them by item.
+    both = wanted.union(tried).where("item is not null").groupBy("item").agg(
+        F.sum("row").alias("n_rows"), F.max("finished").alias("finished"))
+    open_items = both.where("n_rows > 0 and (finished is null or not finished)")
     reason = F.when(F.col("finished").isNull(), "missing").otherwise("failed")
     return open_items.select(F.lit(task).alias("task"), "item", reason.alias("reason"), "n_rows")
 

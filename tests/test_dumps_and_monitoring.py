@@ -43,6 +43,12 @@ def test_one_translation_settles_one_title(spark):
     assert before - backlog([*cache, ("uno", "one")]) == {("translation", "uno", "missing", 2)}
 
 
+def test_backlog_needs_no_join(spark):
+    posts, cache = spark.createDataFrame([("p", "uno")], "id string, title string"), spark.createDataFrame([("dos", "two")], "text string, translated string")
+    left = monitoring.unfinished(posts, cache, "translation", "title", "text", "translated")
+    assert "Join" not in left._jdf.queryExecution().executedPlan().toString() and left.count() == 1
+
+
 def test_shift_matches_a_scan(spark):
     random = np.random.default_rng(4)
     first, second = random.normal(size=400).round(1), random.normal(0.3, 1.2, size=300).round(1)
