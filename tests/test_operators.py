@@ -91,6 +91,14 @@ def test_salted_join_matches_broadcast_join(spark):
     assert sorted(map(tuple, plain.select("i", "v").collect())) == sorted(map(tuple, salted.select("i", "v").collect()))
 
 
+@pytest.mark.parametrize("freq", [None, "n"])
+def test_large_lookups_are_not_sent_to_all_tasks(spark, freq):
+    lookup = spark.range(50).select(F.col("id").alias("k"), F.lit(1).alias("n"), F.lit("v").alias("v"))
+    joined = lookup_join(spark.range(100).toDF("k"), lookup, "k", freq=freq, broadcast_max_bytes=0)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and joined.where("v is not null").count() == 50
+
+
 def test_binary_t_test_worked_values(spark):
     rows = [(True, float(v)) for v in range(1, 6)] + [(False, float(v)) for v in range(3, 8)]
     rows += [(None, 100.0)]
