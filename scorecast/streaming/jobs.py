@@ -23,12 +23,16 @@ from scorecast.session import path_tag, work_path
 from scorecast.sources import submissions as src
 
 
-def arriving_files(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+BATCH_BYTES = 16 << 30  # of files in a batch
+
+
+def arriving_files(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Submission files under ``path`` (a folder or glob) as a stream with the declared schema.
 
-    Files count whatever their age, as an archive can hold older ones than those read already.
+    A batch takes as many waiting files as fit into ``batch_bytes``, at least one. Every batch plans its joins and sends its lookups
+    to the tasks anew, so many small files should share one. Files count whatever their age, as an archive can hold older ones than those read already.
     """
-    return (spark.readStream.schema(src.SUBMISSIONS_DDL).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(src.SUBMISSIONS_DDL).option("maxBytesPerTrigger", batch_bytes)
             .option("maxFileAge", "36500d").parquet(path))
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from scorecast import preset
 from scorecast.plans import encoding, exploration, modeling
+from scorecast.sources import submissions as src
 from scorecast.streaming import jobs as streams
 
 
@@ -61,3 +62,16 @@ def test_test_feature_stream_equals_batch(spark, small_dir):
     batch = sorted(map(tuple, encoding.test_lookup_encoding(spark, small_dir).collect()), key=repr)
     stream = sorted(map(tuple, streams.stream_test_features(spark, small_dir).collect()), key=repr)
     assert stream == batch
+
+
+def test_small_files_share_a_batch(spark, small_dir, tmp_path):
+    rows = spark.read.schema(src.SUBMISSIONS_DDL).parquet(f"{small_dir}/submissions.parquet").limit(60)
+    rows.repartition(5).write.parquet(f"{tmp_path}/posts")
+    batches = {}
+    for name, size in {"all": streams.BATCH_BYTES, "each": 1}.items():
+        out = f"{tmp_path}/{name}"
+        streams.append_batches(streams.arriving_files(spark, f"{tmp_path}/posts", size), lambda batch: batch.select("id"), f"{out}/result", f"{out}/checkpoint")
+        found = spark.read.parquet(f"{out}/result")
+        assert found.count() == 60
+        batches[name] = found.select("batch_id").distinct().count()
+    assert batches == {"all": 1, "each": 5}
