@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from scorecast.llm import (byte_bpe, components, language, line_dedup, mixing, repeated_bytes, sharding, shingle_join,
                            syncmers, toxicity)
+from scorecast.llm.frames import passing_steps
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -254,3 +255,11 @@ def test_empty_tables(spark, tmp_path, documents, job):
     documents.limit(0).write.parquet(os.path.join(tmp_path, "documents.parquet"))
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(os.path.join(tmp_path, "labels.parquet"))
     assert job(spark, str(tmp_path)).count() == 0
+
+
+def test_passing_steps_leave_no_files(spark):
+    with passing_steps(spark) as step:
+        numbers = step(spark.range(5))
+        files = [name.removeprefix("file://") for name in numbers.inputFiles()]
+        assert numbers.count() == 5 and files and all(map(os.path.exists, files))
+    assert not any(map(os.path.exists, files))
