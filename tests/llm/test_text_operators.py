@@ -102,6 +102,21 @@ def test_sets_apart_are_counted_once_for_each_shared_shingle(spark, monkeypatch,
     assert found == expected
 
 
+def test_only_sets_that_may_be_similar_are_paired(spark):
+    random = np.random.default_rng(3)
+    draw = lambda n: random.integers(0, 1 << 63, n).astype(np.uint64)
+    base, alike = draw(100), draw(200)
+    sets = [np.append(base, draw(100)) for _ in range(40)] + [np.append(alike[:190], draw(10)) for _ in range(2)]  # a third, or nine tenths, in common
+    sketches = np.array([np.frombuffer(shingle_join.sketch(s), np.uint64) for s in sets])
+    for a, b in ((0, 1), (0, 41), (40, 41)):
+        assert np.bitwise_count(sketches[a] ^ sketches[b]).sum() <= len(set(sets[a].tolist()) ^ set(sets[b].tolist()))
+    placed = [(shingle, i, 200, i, i != 0, 0, 42, 41, shingle_join.sketch(s)) for i, s in enumerate(sets) for shingle in range(13 if i != 7 else 9)]
+    rows = spark.createDataFrame(placed, "shingle long, set_id long, n long, root long, apart boolean, hub long, size long, n_apart long, sketch binary")
+    assert {(r["a"], r["b"]) for r in shingle_join.met_apart(rows, 75).collect()} == {(40, 41)}
+    # A similar set has 150 shingles at least, so ten of the first ones are shared.
+    assert {r["set_id"] for r in shingle_join.enough_in_common(rows, 75).collect()} == {*range(42)} - {7}
+
+
 def test_repeated_bytes_match_a_scan(documents):
     seen, expected = set(), {}
     for i, text in sorted(texts_of(documents).items()):
