@@ -30,8 +30,8 @@ from scorecast.llm.frames import table
 #: Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-KEPT_PIECES = 600_000
-TEXT_BATCH = 6_000_000  # characters that are split into pieces at once
+KEPT_PIECES = 300_000
+TEXT_BATCH = 2_000_000  # characters that are split into pieces at once
 DIGESTS = StructType([StructField("n_tokens", LongType()), StructField("ids_sha256", StringType()),
                       StructField("decoded_sha256", StringType())])
 _NONE = -1
@@ -165,6 +165,10 @@ class BytePairCodec:
                 del self.known[piece]
         return ids
 
+    def forget(self) -> None:
+        """Drop the kept ids. Worker processes live on after a task, and would hold them while they wait or do other work."""
+        self.known.clear()
+
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.parts.__getitem__, ids.tolist()))
 
@@ -192,6 +196,7 @@ def encoder(spark: SparkSession, rank_path: str):
     def encode(text: pa.Array) -> pa.Array:
         codec = codec_of(shared.value)
         ids = [x for texts in batches(text, TEXT_BATCH) for x in codec.encode(texts)]
+        codec.forget()
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids], dtype=np.int64)])
         flat = np.concatenate(ids) if ids else np.empty(0)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat.astype(np.int32)))

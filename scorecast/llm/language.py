@@ -132,6 +132,10 @@ class LanguageModel:
             self.scores = np.concatenate([self.scores, sum_rows(self.weights, *flattened(ids)).astype(np.float32)])
         return self.scores[np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))]
 
+    def forget(self) -> None:
+        """Drop the kept scores. Worker processes live on after a task, and would hold them while they wait or do other work."""
+        self.known, self.scores = {}, None
+
     def familiar(self, text: str) -> bool:
         """Whether any word shares a feature with the labelled texts; without labelled texts, whether there is any word."""
         words = (word for found in _WORDS.finditer(text.lower()) for word in letters_of(found.group()))
@@ -279,6 +283,7 @@ def labeller(spark: SparkSession, model: LanguageModel):
                 found += shared.value.label(batch)
                 batch, size = [], 0
         found += shared.value.label(batch)
+        shared.value.forget()
         spans = pa.array([[{"lang": lang, "n_words": n} for lang, n in runs] for _, _, runs in found],
                          pa.list_(pa.struct([("lang", pa.string()), ("n_words", pa.int32())])))
         return pa.StructArray.from_arrays([pa.array([x[0] for x in found], pa.string()),

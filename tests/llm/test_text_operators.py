@@ -278,3 +278,15 @@ def test_passing_steps_leave_no_files(spark):
         files = [name.removeprefix("file://") for name in numbers.inputFiles()]
         assert numbers.count() == 5 and files and all(map(os.path.exists, files))
     assert not any(map(os.path.exists, files))
+
+
+def test_workers_keep_nothing_of_texts_they_have_done(spark):
+    ranks = byte_bpe.default_ranks()
+    texts = pa.array(["some words to encode, and unknownish ones", None])
+    ids = byte_bpe.encoder(spark, ranks).func(texts).to_pylist()
+    with open(ranks, "rb") as file:
+        codec = byte_bpe.codec_of(file.read())
+    assert ids[1] == [] and codec.decode(np.array(ids[0])) == texts[0].as_py().encode() and not codec.known
+    model = language.fit([("aa", "kalo miro kalo"), ("bb", "sten wurk sten")] * 5)
+    found = language.labeller(spark, model).func(pa.array(["kalo kalo", "wurk"])).to_pylist()
+    assert [x["lang_pred"] for x in found] == ["aa", "bb"] and not model.known and model.scores is None
