@@ -53,6 +53,10 @@ def test_forest_search_equals_separate_fits(rows):
     assert score == max(search.scores.values()) and named == f"num_trees={params['numTrees']}, max_depth=2"
 
 
+def test_fits_read_few_partitions(rows):
+    assert tn.in_few_parts(rows.repartition(40)).rdd.getNumPartitions() == tn.FEWEST_PARTS
+
+
 def test_tree_predicts_the_mean_of_each_leaf(rows):
     model = rg.tree(maxDepth=3).fit(rows).setLeafCol("leaf")
     leaves = model.transform(rows).groupBy("leaf").agg(F.avg("score").alias("mean"), F.min("prediction").alias("low"), F.max("prediction").alias("high")).collect()
