@@ -53,6 +53,14 @@ def test_forest_search_equals_separate_fits(rows):
     assert score == max(search.scores.values()) and named == f"num_trees={params['numTrees']}, max_depth=2"
 
 
+def test_one_forest_gives_the_scores_of_all_depths(rows, monkeypatch):
+    grid, made, forest = [("num_trees", "numTrees", [3]), ("max_depth", "maxDepth", [1, 4, 9])], [], rg.forest
+    expected = separate_scores(rows, forest, grid, 3)
+    monkeypatch.setattr(rg, "forest", lambda **params: made.append(params) or forest(**params))
+    assert tn.search_forest(rows, grid, folds=3).scores == pytest.approx(expected, abs=1e-9)
+    assert len(made) == 3  # one for each fold
+
+
 def test_fits_read_few_partitions(rows):
     assert tn.in_few_parts(rows.repartition(40)).rdd.getNumPartitions() == tn.FEWEST_PARTS
 
