@@ -65,6 +65,13 @@ def test_fits_read_few_partitions(rows):
     assert tn.in_few_parts(rows.repartition(40)).rdd.getNumPartitions() == tn.FEWEST_PARTS
 
 
+def test_deep_forests_keep_the_nodes_of_rows(rows):
+    assert rg.forest(maxDepth=16).getCacheNodeIds() and not rg.forest().getCacheNodeIds()
+    kept, led = (rg.forest(numTrees=3, maxDepth=9, **more).fit(rows) for more in ({}, {"cacheNodeIds": False}))
+    tree_text = lambda model: model.toDebugString.split("\n", 1)[1]
+    assert tree_text(kept) == tree_text(led)
+
+
 def test_tree_predicts_the_mean_of_each_leaf(rows):
     model = rg.tree(maxDepth=3).fit(rows).setLeafCol("leaf")
     leaves = model.transform(rows).groupBy("leaf").agg(F.avg("score").alias("mean"), F.min("prediction").alias("low"), F.max("prediction").alias("high")).collect()
