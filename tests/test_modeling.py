@@ -89,6 +89,12 @@ def test_tuning_finds_the_best_of_the_grid(projected):
     assert modeling.refitted(projected, "linear", search).getRegParam() == search.best()[0]["regParam"]
 
 
+def test_searches_read_train_rows_from_memory(projected, monkeypatch):
+    seen = []
+    monkeypatch.setitem(modeling.FAMILIES, "linear", (rg.linear, lambda train: seen.append(train) or train.storageLevel.useMemory))
+    assert modeling.tune(projected, "linear") and not seen[0].storageLevel.useMemory
+
+
 def test_errors_by_group_add_up(spark, small_dir, monkeypatch, projected):
     monkeypatch.setattr(modeling, "projected", lambda *args: projected)
     report = modeling.prediction_error_report(spark, small_dir).toPandas()
