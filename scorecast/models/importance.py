@@ -32,11 +32,15 @@ def neutralised(projection: PipelineModel, vocab_size: int, train: DataFrame, te
     moves = test.sparkSession.createDataFrame([(i, (mean_block - own).tolist()) for i, own in enumerate(block)], "__index int, __move array<double>")
     unseen = F.array(*map(F.lit, mean_block.tolist()))
 
-    rows = (projection.transform(test).withColumn("__at", vector_to_array(FEATURES))
-            .join(F.broadcast(moves), F.col(INDEX) == F.col("__index"), "left").withColumn("__move", F.coalesce("__move", unseen)))
-    moved = lambda by: F.array(*[F.col("__at")[k] + by(k) for k in range(weights.shape[1])])
-    variants = {NOTHING: F.col("__at"), SUBREDDIT: moved(lambda k: F.col("__move")[k])}
-    for name, i in place.items():
-        variants[name] = moved(lambda k, name=name, i=i: (F.lit(means[name]) - F.col(name)) * float(weights[i, k]))
-    each = F.inline(F.array(*[F.struct(F.lit(name).alias("feature"), at.alias("__moved")) for name, at in variants.items()]))
-    return rows.select(preset.LABEL, each).select("feature", preset.LABEL, array_to_vector("__moved").alias(FEATURES))
+    # One row for each variant: the input to replace, its train mean and its weights.
+    single, still = list(place), [0.0] * weights.shape[1]
+    variants = [(NOTHING, 0, 0.0, still, 0.0), (SUBREDDIT, 0, 0.0, still, 1.0)]
+    variants += [(name, nth, means[name], weights[place[name]].tolist(), 0.0) for nth, name in enumerate(single)]
+    variants = test.sparkSession.createDataFrame(variants, "feature string, __nth int, __mean double, __weights array<double>, __whole double")
+
+    rows = (projection.transform(test).withColumn("__at", vector_to_array(FEATURES)).withColumn("__inputs", F.array(*single))
+            .join(F.broadcast(moves), F.col(INDEX) == F.col("__index"), "left").withColumn("__move", F.coalesce("__move", unseen))
+            .select(preset.LABEL, "__at", "__inputs", "__move").crossJoin(F.broadcast(variants)))
+    change = F.col("__mean") - F.col("__inputs")[F.col("__nth")]
+    moved = [F.col("__at")[k] + change * F.col("__weights")[k] + F.col("__whole") * F.col("__move")[k] for k in range(weights.shape[1])]
+    return rows.select("feature", preset.LABEL, array_to_vector(F.array(*moved)).alias(FEATURES))

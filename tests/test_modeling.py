@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from scorecast import preset
+from scorecast.models import importance as imp
 from scorecast.models import regression as rg
 from scorecast.models import tuning as tn
 from scorecast.models import vectors as vec
@@ -114,6 +115,14 @@ def test_feature_sets_start_from_the_baseline(spark, small_dir, projected):
         "base": 0, "tf_idf": 15, "word2vec": 5, "target_means": 3, "all": 23}
 
 
+def test_variants_of_neutral_features_come_from_a_small_table(projected, capsys):
+    train, test = (projected.inputs.where(F.col("split") == split) for split in ("train", "test"))
+    found = imp.neutralised(projected.projection, projected.feature_model.vocab_size, train, test)
+    assert {r["count"] for r in found.groupBy("feature").count().collect()} == {test.count()}
+    found.explain()
+    assert "Generate" not in capsys.readouterr().out
+
+
 def test_thousands_of_subreddits_fit_into_a_vector(spark):
     size, single = 3000, [name for name in preset.MODEL_INPUTS if name != preset.ONEHOT_BLOCK]
     inputs = spark.range(size + 1).select("id", F.col("id").cast("int").alias("subreddit_index"), *[F.lit(2.0).alias(name) for name in single])
