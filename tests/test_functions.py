@@ -71,3 +71,12 @@ def test_student_t_p_values():
     assert t_two_sided_p(2.618615, 6) == pytest.approx(0.039660, abs=1e-6)
     assert t_two_sided_p(0.0, 5) == pytest.approx(1.0)
     assert math.isnan(t_two_sided_p(1.0, 0))
+
+
+def test_tokens_take_no_step_of_their_own(spark):
+    assert "lambda" not in str(sf.tokenize("s"))
+    assert _one(spark, "Été a_1--B\nK9 !", sf.tokenize("s")) == ["t", "a_1", "b", "k9"]
+
+
+def test_entropy_counts_characters_beyond_the_basic_plane(spark):
+    assert _one(spark, "😀a\n😀", sf.char_entropy("s")) == 1.5
